@@ -10,11 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
-from shelflife.operators import checks, margin, revenue, stock, suppliers
-from shelflife.plans import quality
-from shelflife.sources.tables import load_tables
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelflife.operators import (approx, baskets, checks, customers, margin, planning, revenue,
+                                 stock, suppliers, times)
+from shelflife.plans import export, quality, refresh
+from shelflife.session import run_folder, shared_root, table_database
+from shelflife.sources import catalog
+from shelflife.sources.schemas import SCHEMAS
+from shelflife.sources.tables import load_tables, read_table
+from shelflife.streaming import ingest as stream_ingest
+from shelflife.streaming import revenue as stream_revenue
+from shelflife.streaming import stock as stream_stock
+from shelflife.streaming.sinks import read_versioned
 
 # Standard parameters of the scheduled reports. Sales in the data run from
 # June 2023 to July 2025; the dates sit inside that span.
@@ -31,6 +43,32 @@ TARGET_ZONE = "Asia/Kolkata"
 BASKET_MIN_SUPPORT = 0.004
 BASKET_MIN_CONFIDENCE = 0.05
 MODEL_SEED = 7
+STREAM_LOW_STOCK = 10
+HOURLY_LATENESS = "2 hours"
+
+
+def _data_key(path: str) -> str:
+    """Stable short name for a data folder, for state that must outlive one run."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jvm_path).isDirectory()
+
+
+def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw table as a file stream under its declared schema.
+
+    A table stored as a folder is streamed as it is; a single file is picked
+    out of its folder with a file-name filter.
+    """
+    location = f"{path.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if _is_folder(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
 
 
 def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -194,6 +232,152 @@ def sale_line_measures(spark: SparkSession, path: str) -> DataFrame:
     return quality.write_fact_table(spark, facts, "sale_line_measures")
 
 
+def weekly_demand(spark: SparkSession, path: str) -> DataFrame:
+    return planning.weekly_demand(load_tables(spark, path), AS_OF)
+
+
+def reorder_points(spark: SparkSession, path: str) -> DataFrame:
+    return planning.reorder_points(load_tables(spark, path), AS_OF)
+
+
+def monthly_medicine_demand(spark: SparkSession, path: str) -> DataFrame:
+    return planning.monthly_medicine_demand(load_tables(spark, path), FIRST_MONTH, LAST_MONTH)
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return planning.demand_forecast(load_tables(spark, path), AS_OF)
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(load_tables(spark, path))
+
+
+def approx_median_purchase_price(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_median_purchase_price(load_tables(spark, path))
+
+
+def approx_top_medicines(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_medicines(load_tables(spark, path))
+
+
+def approx_distinct_medicines_per_supplier(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_medicines_per_supplier(load_tables(spark, path))
+
+
+def normalize_sale_times(spark: SparkSession, path: str) -> DataFrame:
+    return times.normalize_sale_times(load_tables(spark, path), SOURCE_ZONE, TARGET_ZONE)
+
+
+def frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.frequent_itemsets(load_tables(spark, path), BASKET_MIN_SUPPORT)
+
+
+def association_rules(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.association_rules(load_tables(spark, path), BASKET_MIN_SUPPORT,
+                                     BASKET_MIN_CONFIDENCE)
+
+
+def cross_sell_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.cross_sell_recommendations(load_tables(spark, path), 3, BASKET_MIN_SUPPORT,
+                                              BASKET_MIN_CONFIDENCE)
+
+
+def customer_features(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_features(load_tables(spark, path), CUSTOMER_CUTOFF)
+
+
+def prepare_features(spark: SparkSession, path: str) -> DataFrame:
+    return customers.prepare_features(load_tables(spark, path), CUSTOMER_CUTOFF)
+
+
+def _model_path(spark: SparkSession, path: str) -> str:
+    return f"{shared_root(spark)}/shelflife/models/repeat_purchase/{_data_key(path)}"
+
+
+def repeat_purchase_model(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return customers.train_repeat_purchase(t, CUSTOMER_CUTOFF, HORIZON_DAYS, MODEL_SEED,
+                                           _model_path(spark, path))
+
+
+def repeat_purchase_scoring(spark: SparkSession, path: str) -> DataFrame:
+    model_path = _model_path(spark, path)
+    try:
+        PipelineModel.load(model_path)
+    except Exception:
+        repeat_purchase_model(spark, path).collect()
+    scores = customers.score_repeat_purchase(load_tables(spark, path), SCORE_DATE, model_path)
+    return quality.write_fact_table(spark, scores, "repeat_purchase_scores")
+
+
+def ingest_tables(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.ingest_tables(spark, path)
+
+
+def table_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.table_inventory(load_tables(spark, path))
+
+
+def table_preview(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.table_preview(read_table(spark, path, "pharmacy_sale_item"))
+
+
+def export_reports(spark: SparkSession, path: str) -> DataFrame:
+    out = run_folder(spark, "export_reports")
+    return export.export_reports(spark, load_tables(spark, path), out, AS_OF, PERIOD_START,
+                                 PERIOD_END)
+
+
+def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
+    state = f"{shared_root(spark)}/shelflife/monthly_revenue_state/{_data_key(path)}"
+    return refresh.refresh_monthly_revenue(spark, load_tables(spark, path), state)
+
+
+def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    run = run_folder(spark, "stream_monthly_revenue")
+    query = stream_revenue.start_monthly_revenue(
+        read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
+        f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return (read_versioned(spark, f"{run}/table", stream_revenue.MONTHLY_STATE_SCHEMA)
+            .orderBy(F.asc_nulls_last("month_start")))
+
+
+def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
+    run = run_folder(spark, "stream_stock_alerts")
+    query = stream_stock.start_stock_alerts(
+        read_stream(spark, path, "stock_move"), AS_OF, f"{run}/table", f"{run}/checkpoint",
+        STREAM_LOW_STOCK)
+    query.awaitTermination()
+    return read_versioned(spark, f"{run}/table", stream_stock.STOCK_STATE_SCHEMA)
+
+
+def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:
+    run = run_folder(spark, "stream_sale_item_ingest")
+    query = stream_ingest.start_sale_item_landing(
+        read_stream(spark, path, "pharmacy_sale_item"), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(SCHEMAS["pharmacy_sale_item"]).parquet(f"{run}/table")
+
+
+def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
+    run = run_folder(spark, "stream_stock_move_ingest")
+    query = stream_ingest.start_stock_move_landing(
+        read_stream(spark, path, "stock_move"), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(SCHEMAS["stock_move"]).parquet(f"{run}/table")
+
+
+def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
+    run = run_folder(spark, "stream_hourly_sales")
+    query = stream_revenue.start_hourly_sales(
+        read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
+        f"{run}/table", f"{run}/checkpoint", HOURLY_LATENESS)
+    query.awaitTermination()
+    return (spark.read.schema(stream_revenue.HOURLY_SCHEMA).parquet(f"{run}/table")
+            .orderBy("hour_start"))
+
+
 def reference_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -244,5 +428,16 @@ def reference_sql() -> dict[str, str]:
         "sale_before_purchase": checks.SALE_BEFORE_PURCHASE_SQL,
         "data_quality_report": checks.DATA_QUALITY_COUNTS_SQL,
         "sale_line_measures": revenue.SALE_LINE_MEASURES_SQL,
+        "weekly_demand": planning.WEEKLY_DEMAND_SQL.replace("{weeks}", "52"),
+        "reorder_points": planning.REORDER_POINTS_SQL.replace("{weeks}", "52")
+        .replace("{lead_weeks}", "2").replace("{z}", "1.65"),
+        "monthly_medicine_demand": planning.MONTHLY_MEDICINE_DEMAND_SQL,
+        "demand_forecast": planning.DEMAND_FORECAST_SQL.replace("{history}", "24")
+        .replace("{horizon}", "3"),
+        "frequent_itemsets": baskets.FREQUENT_ITEMSETS_SQL.replace(
+            "{min_support}", str(BASKET_MIN_SUPPORT)),
+        "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
+        "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+        "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
     }
     return {name: sql.format(**params) for name, sql in templates.items()}
