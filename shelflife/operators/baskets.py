@@ -84,8 +84,18 @@ two AS (SELECT [a.i, b.i] AS items, count(*) AS freq
         JOIN (SELECT DISTINCT sale_id, medicine_id AS i FROM pharmacy_sale_item) b
           ON a.sale_id = b.sale_id AND a.i < b.i
         WHERE a.i IN (SELECT items[1] FROM one) AND b.i IN (SELECT items[1] FROM one)
-        GROUP BY a.i, b.i HAVING count(*) >= {min_support} * (SELECT n FROM n))
+        GROUP BY a.i, b.i HAVING count(*) >= {min_support} * (SELECT n FROM n)),
+three AS (SELECT [a.i, b.i, c.i] AS items, count(*) AS freq
+          FROM (SELECT DISTINCT sale_id, medicine_id AS i FROM pharmacy_sale_item) a
+          JOIN (SELECT DISTINCT sale_id, medicine_id AS i FROM pharmacy_sale_item) b
+            ON a.sale_id = b.sale_id AND a.i < b.i
+          JOIN (SELECT DISTINCT sale_id, medicine_id AS i FROM pharmacy_sale_item) c
+            ON a.sale_id = c.sale_id AND b.i < c.i
+          WHERE [a.i, b.i] IN (SELECT items FROM two) AND [b.i, c.i] IN (SELECT items FROM two)
+          GROUP BY a.i, b.i, c.i HAVING count(*) >= {min_support} * (SELECT n FROM n))
 SELECT items, freq, freq::double / (SELECT n FROM n) AS support FROM one
 UNION ALL
 SELECT items, freq, freq::double / (SELECT n FROM n) FROM two
+UNION ALL
+SELECT items, freq, freq::double / (SELECT n FROM n) FROM three
 """
