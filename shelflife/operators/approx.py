@@ -61,3 +61,13 @@ def approx_distinct_medicines_per_supplier(t: Tables) -> DataFrame:
                  .alias("medicines_approx"),
                  F.count(F.lit(1)).alias("purchase_rows"))
             .orderBy(F.asc_nulls_last("supplier_id")))
+
+
+# Exact statement of the heavy-hitter report (its counts are exact here).
+TOP_MEDICINES_SHARE_SQL = """
+SELECT medicine_id, count(*)::double AS lines_approx
+FROM pharmacy_sale_item WHERE medicine_id IS NOT NULL
+GROUP BY 1
+HAVING count(*) >= (SELECT count(*) FROM pharmacy_sale_item WHERE medicine_id IS NOT NULL)
+                   * {share}
+"""

@@ -99,3 +99,33 @@ SELECT items, freq, freq::double / (SELECT n FROM n) FROM two
 UNION ALL
 SELECT items, freq, freq::double / (SELECT n FROM n) FROM three
 """
+
+ASSOCIATION_RULES_SQL = """
+WITH f AS (""" + FREQUENT_ITEMSETS_SQL + """),
+n AS (SELECT count(DISTINCT sale_id) AS n FROM pharmacy_sale_item),
+r AS (
+  SELECT [items[2]] AS antecedent, [items[1]] AS consequent, freq FROM f WHERE len(items) = 2
+  UNION ALL SELECT [items[1]], [items[2]], freq FROM f WHERE len(items) = 2
+  UNION ALL SELECT [items[2], items[3]], [items[1]], freq FROM f WHERE len(items) = 3
+  UNION ALL SELECT [items[1], items[3]], [items[2]], freq FROM f WHERE len(items) = 3
+  UNION ALL SELECT [items[1], items[2]], [items[3]], freq FROM f WHERE len(items) = 3)
+SELECT r.antecedent, r.consequent, r.freq::double / (SELECT n FROM n) AS support,
+       r.freq::double / fa.freq AS confidence,
+       (r.freq::double / fa.freq) / (fc.freq::double / (SELECT n FROM n)) AS lift
+FROM r JOIN f fa ON fa.items = r.antecedent JOIN f fc ON fc.items = r.consequent
+WHERE r.freq::double / fa.freq >= {min_confidence}
+"""
+
+CROSS_SELL_RECOMMENDATIONS_SQL = """
+WITH rules AS (""" + ASSOCIATION_RULES_SQL + """),
+b AS (SELECT sale_id, list_sort(list_distinct(list(medicine_id))) AS items
+      FROM pharmacy_sale_item GROUP BY 1),
+c AS (SELECT b.sale_id, rules.consequent[1] AS medicine_id, max(rules.confidence) AS confidence
+      FROM b JOIN rules ON list_has_all(b.items, rules.antecedent)
+       AND NOT list_contains(b.items, rules.consequent[1])
+      GROUP BY 1, 2)
+SELECT sale_id, medicine_id, confidence, rank::int AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY confidence DESC, medicine_id) AS rank
+  FROM c)
+WHERE rank <= {k}
+"""

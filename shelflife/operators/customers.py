@@ -156,3 +156,55 @@ def score_repeat_purchase(t: Tables, score_date, model_path: str) -> DataFrame:
     return (model.transform(feats)
             .select("customer_id", prob.alias("probability"))
             .withColumn("predicted", F.col("probability") >= 0.5))
+
+
+# Reference SQL for cross-checking in DuckDB; {cutoff} is a timestamp literal.
+CUSTOMER_FEATURES_SQL = """
+WITH s AS (SELECT * FROM pharmacy_sale WHERE sale_datetime < TIMESTAMP '{cutoff}'),
+share AS (SELECT si.medicine_id,
+                 count(DISTINCT si.sale_id)::double / (SELECT count(*) FROM s) AS share
+          FROM pharmacy_sale_item si JOIN s ON s.sale_id = si.sale_id
+          WHERE si.medicine_id IS NOT NULL GROUP BY 1),
+c AS (SELECT customer_id, count(*) AS n_sales, min(sale_datetime) AS first_ts,
+             max(sale_datetime) AS last_ts,
+             count(DISTINCT date_trunc('month', sale_datetime)) AS active_months
+      FROM s WHERE customer_id IS NOT NULL GROUP BY 1),
+l AS (SELECT s.customer_id, count(*) AS n_lines,
+             count(*) FILTER (WHERE si.is_returned) AS returned, avg(share.share) AS pop
+      FROM s JOIN pharmacy_sale_item si ON si.sale_id = s.sale_id
+      LEFT JOIN share ON share.medicine_id = si.medicine_id
+      WHERE s.customer_id IS NOT NULL GROUP BY 1)
+SELECT c.customer_id, c.n_sales, coalesce(l.n_lines, 0) AS n_lines,
+       l.returned::double / nullif(l.n_lines, 0) AS return_rate,
+       l.pop AS popularity_index,
+       c.active_months::double / (date_diff('month', date_trunc('month', c.first_ts),
+         date_trunc('month', (TIMESTAMP '{cutoff}' - INTERVAL 1 MICROSECOND)::date)) + 1)
+         AS engagement_score,
+       (TIMESTAMP '{cutoff}'::date - c.last_ts::date)::int AS days_since_last_sale
+FROM c LEFT JOIN l ON l.customer_id = c.customer_id
+"""
+
+PREPARE_FEATURES_SQL = """
+WITH f AS (""" + CUSTOMER_FEATURES_SQL + """),
+t AS (SELECT customer_id, customer_type, count(*) AS n FROM pharmacy_sale
+      WHERE sale_datetime < TIMESTAMP '{cutoff}' AND customer_id IS NOT NULL
+        AND customer_type IS NOT NULL GROUP BY 1, 2),
+mode AS (SELECT customer_id, customer_type FROM (
+           SELECT *, row_number() OVER (PARTITION BY customer_id
+                                        ORDER BY n DESC, customer_type COLLATE C) AS r FROM t)
+         WHERE r = 1),
+labels AS (SELECT customer_type,
+                  (row_number() OVER (ORDER BY customer_type COLLATE C) - 1)::int AS idx
+           FROM (SELECT DISTINCT customer_type FROM mode))
+SELECT f.customer_id,
+  coalesce(f.n_sales::double, (SELECT avg(n_sales::double) FROM f)) AS n_sales,
+  coalesce(f.n_lines::double, (SELECT avg(n_lines::double) FROM f)) AS n_lines,
+  coalesce(f.return_rate, (SELECT avg(return_rate) FROM f)) AS return_rate,
+  coalesce(f.popularity_index, (SELECT avg(popularity_index) FROM f)) AS popularity_index,
+  coalesce(f.engagement_score, (SELECT avg(engagement_score) FROM f)) AS engagement_score,
+  coalesce(f.days_since_last_sale::double, (SELECT avg(days_since_last_sale::double) FROM f))
+    AS days_since_last_sale,
+  coalesce(labels.idx, (SELECT count(*) FROM labels))::int AS customer_type_index
+FROM f LEFT JOIN mode ON mode.customer_id = f.customer_id
+LEFT JOIN labels ON labels.customer_type = mode.customer_type
+"""

@@ -13,9 +13,12 @@ def normalize_sale_times(t: Tables, source_zone: str, target_zone: str) -> DataF
 
     Other columns are unchanged and nulls stay null. Wall times skipped or
     repeated by a daylight-saving change in the source zone take the offset in
-    force before the change.
+    force before the change. Equal zones leave the table unchanged, skipped
+    wall times included.
     """
     sales = t.pharmacy_sale
+    if source_zone == target_zone:
+        return sales
     moved = F.convert_timezone(F.lit(source_zone), F.lit(target_zone), F.col("sale_datetime"))
     return sales.select(*[moved.alias(c) if c == "sale_datetime" else F.col(c)
                           for c in sales.columns])

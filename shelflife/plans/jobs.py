@@ -386,6 +386,7 @@ def reference_sql() -> dict[str, str]:
         "start": PERIOD_START.isoformat(), "end": PERIOD_END.isoformat(),
         "first_month": FIRST_MONTH.isoformat(), "last_month": LAST_MONTH.isoformat(),
         "min_discount_pct": 5, "max_margin_pct": 30, "default_promised_days": 10,
+        "cutoff": CUSTOMER_CUTOFF.isoformat(sep=" "), "share": 0.01,
     }
     templates = {
         "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
@@ -436,6 +437,15 @@ def reference_sql() -> dict[str, str]:
         .replace("{horizon}", "3"),
         "frequent_itemsets": baskets.FREQUENT_ITEMSETS_SQL.replace(
             "{min_support}", str(BASKET_MIN_SUPPORT)),
+        "association_rules": baskets.ASSOCIATION_RULES_SQL.replace(
+            "{min_support}", str(BASKET_MIN_SUPPORT)).replace(
+            "{min_confidence}", str(BASKET_MIN_CONFIDENCE)),
+        "cross_sell_recommendations": baskets.CROSS_SELL_RECOMMENDATIONS_SQL.replace(
+            "{min_support}", str(BASKET_MIN_SUPPORT)).replace(
+            "{min_confidence}", str(BASKET_MIN_CONFIDENCE)),
+        "customer_features": customers.CUSTOMER_FEATURES_SQL,
+        "prepare_features": customers.PREPARE_FEATURES_SQL,
+        "approx_top_medicines": approx.TOP_MEDICINES_SHARE_SQL,
         "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
         "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
