@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.session import shared_root
 from shelflife.sources.tables import Tables
 
 NUMERIC_FEATURES = ["n_sales", "n_lines", "return_rate", "popularity_index", "engagement_score",
@@ -89,8 +90,9 @@ def prepare_features(t: Tables, cutoff) -> DataFrame:
               .withColumn("customer_type_index",
                           (F.row_number().over(Window.orderBy("customer_type")) - 1).cast("int")))
     n_labels = labels.agg(F.count(F.lit(1))).scalar()
-    means = feats.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES])
-    filled = [F.coalesce(F.col(c).cast("double"), means.select(c).scalar()).alias(c)
+    means = feats.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(c)
+                                 for c in NUMERIC_FEATURES]).alias("m")).scalar()
+    filled = [F.coalesce(F.col(c).cast("double"), means.getField(c)).alias(c)
               for c in NUMERIC_FEATURES]
     return (feats.join(mode, "customer_id", "left").join(labels, "customer_type", "left")
             .select("customer_id", *filled,
@@ -123,10 +125,14 @@ def train_repeat_purchase(t: Tables, cutoff, horizon_days: int = 182, seed: int
     majority-label baseline on the held-out fifth. Saves the fitted pipeline
     to ``model_path`` when given.
     """
+    # Features feed training, testing and the totals: computed once and written to
+    # the session's checkpoint folder, which also cuts the lineage for retried tasks.
+    shared_root(t.pharmacy_sale.sparkSession)
     data = (prepare_features(t, cutoff)
             .join(repeat_labels(t, cutoff, horizon_days), "customer_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0)))
-            .withColumn("held_out", _held_out(seed)))
+            .withColumn("held_out", _held_out(seed))
+            .checkpoint())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4,
@@ -138,10 +144,11 @@ def train_repeat_purchase(t: Tables, cutoff, horizon_days: int = 182, seed: int
     test = scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
                       F.avg("label").alias("pos_share"))
-    totals = data.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
+    totals = data.agg(F.struct(F.count(F.lit(1)).cast("bigint").alias("n"),
+                               F.sum("label").cast("bigint").alias("pos")).alias("t")).scalar()
     return test.select(
-        totals.select(F.col("n").cast("bigint")).scalar().alias("n_customers"),
-        totals.select(F.col("pos").cast("bigint")).scalar().alias("n_positive"),
+        totals.getField("n").alias("n_customers"),
+        totals.getField("pos").alias("n_positive"),
         F.col("test_rows").cast("bigint"), F.col("acc").alias("accuracy"),
         F.greatest("pos_share", F.lit(1.0) - F.col("pos_share")).alias("baseline_accuracy"))
 
