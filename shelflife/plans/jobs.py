@@ -99,6 +99,10 @@ def revenue_pareto(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_pareto(load_tables(spark, path))
 
 
+def abc_inventory_classes(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.abc_inventory_classes(load_tables(spark, path))
+
+
 def revenue_concentration(spark: SparkSession, path: str) -> DataFrame:
     return revenue.revenue_concentration(load_tables(spark, path))
 
@@ -397,6 +401,8 @@ def reference_sql() -> dict[str, str]:
         "top_medicines_by_revenue": revenue.TOP_MEDICINES_BY_REVENUE_SQL,
         "revenue_pareto": revenue.REVENUE_PARETO_SQL,
         "revenue_concentration": revenue.REVENUE_CONCENTRATION_SQL,
+        "abc_inventory_classes": revenue.ABC_INVENTORY_CLASSES_SQL.replace(
+            "{a_pct}", "80.0").replace("{b_pct}", "95.0"),
         "revenue_trend": revenue.REVENUE_TREND_SQL,
         "revenue_seasonality": revenue.REVENUE_SEASONALITY_SQL,
         "near_expiry_batches": stock.NEAR_EXPIRY_BATCHES_SQL,
