@@ -81,19 +81,23 @@ ID_COLUMNS = {
 
 
 def _key_stats(name: str, df: DataFrame, id_col: str) -> DataFrame:
-    per_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-    ids = per_id.agg(
-        F.sum(F.when(F.col(id_col).isNull(), F.col("n"))).alias("null_ids"),
-        F.count_if(F.col(id_col).isNotNull() & (F.col("n") > 1)).alias("repeated_ids"),
-        F.sum(F.when(F.col(id_col).isNotNull(), F.col("n") - 1)).alias("extra_rows"))
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.sum(F.col("n") - 1).alias("exact_repeats")).scalar()
-    return ids.select(
+    """Null, repeated and copied ids of one table from a single scan.
+
+    Rows are first counted per distinct full row (exact copies fold together),
+    then per id; both statistics come from that one aggregate.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_id = rows.groupBy(id_col).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies"))
+    has_id = F.col(id_col).isNotNull()
+    stats = per_id.agg(
+        F.sum(F.when(~has_id, F.col("n"))).alias("null_ids"),
+        F.count_if(has_id & (F.col("n") > 1)).alias("repeated_ids"),
+        F.sum(F.when(has_id, F.col("n") - 1)).alias("extra_rows"),
+        F.sum("copies").alias("exact_repeats"))
+    return stats.select(
         F.lit(name).alias("table_name"),
-        F.coalesce("null_ids", F.lit(0)).cast("bigint").alias("null_ids"),
-        F.col("repeated_ids").cast("bigint").alias("repeated_ids"),
-        F.coalesce("extra_rows", F.lit(0)).cast("bigint").alias("extra_rows"),
-        F.coalesce(exact, F.lit(0)).cast("bigint").alias("exact_repeats"))
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_ids", "repeated_ids", "extra_rows", "exact_repeats")])
 
 
 def duplicate_key_checks(t: Tables) -> DataFrame:

@@ -78,7 +78,10 @@ def customer_features(t: Tables, cutoff) -> DataFrame:
 def prepare_features(t: Tables, cutoff) -> DataFrame:
     """Customer features with numeric gaps filled by the column mean and the customer's
     most frequent customer_type encoded as an alphabetical index (nulls last)."""
-    feats = customer_features(t, cutoff)
+    # The features are read three times below (output, column means, label lookup):
+    # materialise them once in the session's checkpoint folder.
+    shared_root(t.pharmacy_sale.sparkSession)
+    feats = customer_features(t, cutoff).checkpoint()
     typed = (_before(t, cutoff).where(F.col("customer_id").isNotNull()
                                       & F.col("customer_type").isNotNull())
              .groupBy("customer_id", "customer_type").agg(F.count(F.lit(1)).alias("n")))
