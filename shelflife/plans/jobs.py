@@ -26,7 +26,6 @@ from shelflife.sources.tables import load_tables, read_table
 from shelflife.streaming import ingest as stream_ingest
 from shelflife.streaming import revenue as stream_revenue
 from shelflife.streaming import stock as stream_stock
-from shelflife.streaming.sinks import read_versioned
 
 # Standard parameters of the scheduled reports. Sales in the data run from
 # June 2023 to July 2025; the dates sit inside that span.
@@ -343,7 +342,7 @@ def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
         f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return (read_versioned(spark, f"{run}/table", stream_revenue.MONTHLY_STATE_SCHEMA)
+    return (stream_revenue.read_monthly_revenue(spark, f"{run}/table")
             .orderBy(F.asc_nulls_last("month_start")))
 
 
@@ -353,7 +352,7 @@ def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
         read_stream(spark, path, "stock_move"), AS_OF, f"{run}/table", f"{run}/checkpoint",
         STREAM_LOW_STOCK)
     query.awaitTermination()
-    return read_versioned(spark, f"{run}/table", stream_stock.STOCK_STATE_SCHEMA)
+    return stream_stock.read_stock_alerts(spark, f"{run}/table")
 
 
 def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:

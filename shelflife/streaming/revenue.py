@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.functions.measures import dbl, gross, month_start, tax_on
 from shelflife.sources.tables import Tables
-from shelflife.streaming.sinks import upsert_versioned
+from shelflife.streaming.sinks import append_changes, read_current
 
 MONTHLY_STATE_SCHEMA = ("month_start date, gross_revenue double, total_discount double, "
                         "total_gst double, net_revenue double")
@@ -34,14 +34,15 @@ def monthly_revenue_updates(lines: DataFrame, t: Tables) -> DataFrame:
 
 def start_monthly_revenue(lines: DataFrame, t: Tables, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Run the monthly revenue stream, upserting changed months into ``table``.
+    """Run the monthly revenue stream, logging changed months to ``table``.
 
-    Progress and aggregation state live in ``checkpoint``; the upsert of
-    absolute month totals is idempotent, so a restart neither loses nor
-    double-counts a line.
+    Progress and aggregation state live in ``checkpoint``; each micro-batch
+    appends the absolute totals of the months it changed, so a replayed batch
+    writes the same rows again and a restart neither loses nor double-counts
+    a line. Read the table with ``read_monthly_revenue``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_versioned(batch, batch_id, table, ["month_start"], MONTHLY_STATE_SCHEMA)
+        append_changes(batch, batch_id, table)
 
     writer = (monthly_revenue_updates(lines, t).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -49,6 +50,11 @@ def start_monthly_revenue(lines: DataFrame, t: Tables, table: str, checkpoint: s
     return writer.start()
 
 
+def read_monthly_revenue(spark, table: str) -> DataFrame:
+    """Current month rows of a table kept by ``start_monthly_revenue``."""
+    return read_current(spark, table, ["month_start"], MONTHLY_STATE_SCHEMA)
+
+
 HOURLY_SCHEMA = ("hour_start timestamp_ntz, hour_end timestamp_ntz, units_sold bigint, "
                  "gross_sales double, line_count bigint")
 

@@ -1,9 +1,10 @@
-"""A keyed result table kept as versioned Parquet folders, upserted once per micro-batch.
+"""A keyed result table kept as an append-only change log, one append per micro-batch.
 
-``table/v=<batch_id>/`` holds the table after that micro-batch and
-``table/_log/`` one JSON record per committed batch. Writing version
-``batch_id`` is an overwrite, so a replayed batch rewrites the same version;
-readers take the newest committed one.
+Each micro-batch appends the rows whose key changed, stamped with the batch id;
+the current table is the newest row per key. A micro-batch therefore writes
+only what it changed, however large the table grows, and a batch replayed
+after a failure appends identical rows under the same id, which reads back
+the same. ``compact`` folds the log into one snapshot when it grows long.
 """
 
 from __future__ import annotations
@@ -12,35 +13,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION = "_batch_id"
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
+
+def append_changes(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append the changed rows of one micro-batch to the log at ``table``."""
+    batch.withColumn(VERSION, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+
+
+def read_current(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per key (empty with ``schema`` before the first batch).
+
+    The newest row is picked with a grouped ``max_by``, a partial aggregate, so
+    no key's history is collected whole.
+    """
+    empty = spark.createDataFrame([], schema)
     try:
-        log = spark.read.schema("version long").json(f"{table}/_log")
+        log = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(table)
     except AnalysisException:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
-
-
-def read_versioned(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest committed version of ``table`` (empty with ``schema`` before the first)."""
-    version = latest_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={version}")
-
-
-def upsert_versioned(batch: DataFrame, batch_id: int, table: str, keys: list[str],
-                     schema: str) -> None:
-    """Replace the rows of ``table`` whose ``keys`` appear in ``batch`` (null-safe) and commit."""
-    spark = batch.sparkSession
-    current = read_versioned(spark, table, schema)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(batch[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(batch, cond, "left_anti")
-    kept.unionByName(batch.select(*current.columns)).write.mode("overwrite") \
-        .parquet(f"{table}/v={batch_id}")
-    (spark.createDataFrame([(batch_id,)], "version long").coalesce(1)
-     .write.mode("append").json(f"{table}/_log"))
+        return empty
+    values = [c for c in empty.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*empty.columns)
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], schema: str, target: str) -> None:
+    """Write the current rows of ``table`` as a one-version log at ``target``."""
+    current = read_current(spark, table, keys, schema)
+    last = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(table) \
+        .agg(F.max(VERSION)).first()[0]
+    current.withColumn(VERSION, F.lit(last).cast("bigint")).write.mode("overwrite").parquet(target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.streaming.sinks import upsert_versioned
+from shelflife.streaming.sinks import append_changes, read_current
 
 STOCK_STATE_SCHEMA = ("batch_no string, medicine_id bigint, purchased_units bigint, "
                       "sold_units bigint, adjusted_units bigint, on_hand_units bigint, "
@@ -42,11 +42,19 @@ def batch_stock_updates(moves: DataFrame, as_of, threshold: int = 10) -> DataFra
 
 def start_stock_alerts(moves: DataFrame, as_of, table: str, checkpoint: str,
                        threshold: int = 10, available_now: bool = True) -> StreamingQuery:
-    """Run the per-batch stock stream, upserting changed batches into ``table``."""
+    """Run the per-batch stock stream, logging changed batches to ``table``.
+
+    Read the table with ``read_stock_alerts``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_versioned(batch, batch_id, table, ["batch_no", "medicine_id"], STOCK_STATE_SCHEMA)
+        append_changes(batch, batch_id, table)
 
     writer = (batch_stock_updates(moves, as_of, threshold).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_stock_alerts(spark, table: str) -> DataFrame:
+    """Current batch rows of a table kept by ``start_stock_alerts``."""
+    return read_current(spark, table, ["batch_no", "medicine_id"], STOCK_STATE_SCHEMA)

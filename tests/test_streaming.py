@@ -10,7 +10,6 @@ from shelflife.operators import revenue
 from shelflife.sources.schemas import SCHEMAS
 from shelflife.sources.tables import load_tables
 from shelflife.streaming import ingest, revenue as srev, stock as sstock
-from shelflife.streaming.sinks import read_versioned
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -61,7 +60,7 @@ def test_stream_monthly_revenue_equals_batch_after_restart(spark, scratch_dir):
     _release(drops, landing, PARTS)
     srev.start_monthly_revenue(_stream(spark, "pharmacy_sale_item", landing), t, table, ck) \
         .awaitTermination()
-    got = read_versioned(spark, table, srev.MONTHLY_STATE_SCHEMA).collect()
+    got = srev.read_monthly_revenue(spark, table).collect()
     assert_same_rows(got, revenue.monthly_revenue(t).collect())
 
 
@@ -75,7 +74,7 @@ def test_stream_stock_alerts_counts_each_move_once(spark, scratch_dir):
     _release(drops, landing, PARTS)
     sstock.start_stock_alerts(_stream(spark, "stock_move", landing), as_of, table, ck) \
         .awaitTermination()
-    got = read_versioned(spark, table, sstock.STOCK_STATE_SCHEMA)
+    got = sstock.read_stock_alerts(spark, table)
     # Batch twin: one row per move id, then plain conditional sums.
     once = src.dropDuplicates(["move_id"]).where(F.col("batch_no").isNotNull())
     k, q = F.col("kind"), F.col("quantity")
@@ -129,3 +128,16 @@ def test_hourly_sales_closes_hours_after_lateness(spark, scratch_dir):
     assert got.groupBy("hour_start").count().where("count > 1").count() == 0
     assert got.where(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) \
         .count() == 0
+
+
+def test_change_log_compaction_keeps_current_rows(spark, scratch_dir):
+    from shelflife.streaming import sinks
+    schema = "k string, v bigint"
+    log, snap = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "snap")
+    sinks.append_changes(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0, log)
+    sinks.append_changes(spark.createDataFrame([("a", 2), (None, 6)], schema), 1, log)
+    sinks.append_changes(spark.createDataFrame([("a", 2), (None, 6)], schema), 1, log)
+    want = [("a", 2), ("b", 1), (None, 6)]
+    assert_same_rows(sinks.read_current(spark, log, ["k"], schema).collect(), want)
+    sinks.compact(spark, log, ["k"], schema, snap)
+    assert_same_rows(sinks.read_current(spark, snap, ["k"], schema).collect(), want)
