@@ -185,8 +185,8 @@ def _months(first_month, last_month) -> Column:
     return F.explode(F.sequence(_date(first_month), _date(last_month), F.expr("INTERVAL 1 MONTH")))
 
 
-def monthly_stock_ledger(t: Tables, first_month, last_month) -> DataFrame:
-    """Opening, purchases, sales and closing stock per catalogue row and month.
+def monthly_ledger_by_id(t: Tables, first_month, last_month) -> DataFrame:
+    """Per catalogue medicine_id and month: opening stock, purchases, sales, closing stock.
 
     Movements are summed per (medicine_id, month), everything before the first
     month is folded into one opening figure, and a running sum over each
@@ -218,23 +218,34 @@ def monthly_stock_ledger(t: Tables, first_month, last_month) -> DataFrame:
     grid = ids.select("medicine_id", _months(first_month, last_month).alias("month_start"))
     w = (Window.partitionBy("medicine_id").orderBy("month_start")
          .rowsBetween(Window.unboundedPreceding, -1))
-    ledger = (grid.join(in_range, ["medicine_id", "month_start"], "left")
-              .join(opening0, "medicine_id", "left")
-              .select("medicine_id", "month_start",
-                      F.coalesce("bought", F.lit(0)).alias("purchases"),
-                      F.coalesce("sold", F.lit(0)).alias("sales"),
-                      F.coalesce("opening0", F.lit(0)).alias("opening0"))
-              .withColumn("opening_stock",
-                          F.col("opening0")
-                          + F.coalesce(F.sum(F.col("purchases") - F.col("sales")).over(w), F.lit(0)))
-              .drop("opening0"))
+    z = _zero
+    return (grid.join(in_range, ["medicine_id", "month_start"], "left")
+            .join(opening0, "medicine_id", "left")
+            .select("medicine_id", "month_start",
+                    z("bought").alias("purchases"), z("sold").alias("sales"),
+                    z("opening0").alias("opening0"))
+            .withColumn("opening_stock",
+                        F.col("opening0")
+                        + F.coalesce(F.sum(F.col("purchases") - F.col("sales")).over(w), F.lit(0)))
+            .withColumn("closing_stock",
+                        F.col("opening_stock") + F.col("purchases") - F.col("sales"))
+            .drop("opening0"))
+
+
+def monthly_stock_ledger(t: Tables, first_month, last_month) -> DataFrame:
+    """Opening, purchases, sales and closing stock per catalogue row and month.
+
+    Catalogue rows with a null id get zeros; an id listed twice repeats its
+    figures. Each month opens at the previous month's close.
+    """
+    ledger = monthly_ledger_by_id(t, first_month, last_month)
     rows = t.medicine.select("medicine_id", "name", _months(first_month, last_month)
                              .alias("month_start"))
     z = _zero
     return (rows.join(ledger, ["medicine_id", "month_start"], "left")
             .select("medicine_id", "name", "month_start", z("opening_stock").alias("opening_stock"),
                     z("purchases").alias("purchases"), z("sales").alias("sales"),
-                    (z("opening_stock") + z("purchases") - z("sales")).alias("closing_stock"))
+                    z("closing_stock").alias("closing_stock"))
             .orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("medicine_id"), "month_start"))
 
 

@@ -16,8 +16,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators import (approx, baskets, checks, customers, margin, planning, revenue,
-                                 stock, suppliers, times)
+from shelflife.operators import (approx, baskets, checks, customers, insights, margin, planning,
+                                 revenue, stock, suppliers, times)
 from shelflife.plans import export, quality, refresh
 from shelflife.session import run_folder, shared_root, table_database
 from shelflife.sources import catalog
@@ -381,6 +381,22 @@ def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
             .orderBy("hour_start"))
 
 
+def stock_turnover(spark: SparkSession, path: str) -> DataFrame:
+    return insights.stock_turnover(load_tables(spark, path), FIRST_MONTH, LAST_MONTH)
+
+
+def supplier_price_trend(spark: SparkSession, path: str) -> DataFrame:
+    return insights.supplier_price_trend(load_tables(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return insights.customer_cohort_retention(load_tables(spark, path))
+
+
+def basket_size_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return insights.basket_size_by_channel(load_tables(spark, path))
+
+
 def reference_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -451,6 +467,10 @@ def reference_sql() -> dict[str, str]:
         "customer_features": customers.CUSTOMER_FEATURES_SQL,
         "prepare_features": customers.PREPARE_FEATURES_SQL,
         "approx_top_medicines": approx.TOP_MEDICINES_SHARE_SQL,
+        "stock_turnover": insights.STOCK_TURNOVER_SQL,
+        "supplier_price_trend": insights.SUPPLIER_PRICE_TREND_SQL,
+        "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
+        "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
         "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
         "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
