@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,23 @@ def standard_reports(t: Tables, as_of, start, end) -> dict[str, DataFrame]:
     }
 
 
-def export_reports(spark: SparkSession, t: Tables, out: str, as_of, start, end) -> DataFrame:
+def export_reports(spark: SparkSession, t: Tables, out: str, as_of, start, end,
+                   parallel: int = 4) -> DataFrame:
     """Write each report to ``out/<report>/`` as CSV with a header, replacing earlier runs.
 
     Executors write the files; no report rows pass through the driver.
     Returns the monthly revenue file as read back.
     """
     base = out.rstrip("/")
-    for name, df in standard_reports(t, as_of, start, end).items():
+
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").option("header", True).csv(f"{base}/{name}")
+
+    # The reports are independent jobs; submitting them together lets the
+    # scheduler fill the cluster with the small ones instead of queueing them.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, standard_reports(t, as_of, start, end).items()))
     return (spark.read.schema(MONTH_CSV_SCHEMA).option("header", True)
             .csv(f"{base}/monthly_revenue"))
 

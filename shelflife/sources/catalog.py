@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def ingest_table(spark: SparkSession, path: str, name: str, database: str,
 
 
 def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", parallel: int = 3) -> DataFrame:
     """Load the six raw tables into managed tables, skipping any whose schema differs.
 
     A mismatched table is reported by omission (nothing is written for it);
@@ -55,12 +56,16 @@ def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
     loaded table: table_name, row_count, column_count.
     """
     db = database or table_database(spark)
-    loaded = []
-    for name in TABLE_NAMES:
+
+    def load(name):
         try:
-            loaded.append(ingest_table(spark, path, name, db, fmt))
+            return ingest_table(spark, path, name, db, fmt)
         except SchemaMismatch:
-            continue
+            return None
+
+    # Tables load independently; they are submitted together as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        loaded = [row for row in pool.map(load, TABLE_NAMES) if row is not None]
     return spark.createDataFrame(loaded, "table_name string, row_count bigint, column_count int")
 
 
