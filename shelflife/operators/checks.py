@@ -199,7 +199,7 @@ def data_quality_counts(t: Tables) -> DataFrame:
     return _union([null_key_checks(t), negative_quantity_checks(t), unmatched])
 
 
-# Reference SQL for cross-checking in DuckDB.
+# Plain SQL for cross-checking in DuckDB.
 NULL_KEY_CHECKS_SQL = """
 SELECT 'medicine_id_null' AS check_name, count(*) AS cnt FROM medicine WHERE medicine_id IS NULL
 UNION ALL

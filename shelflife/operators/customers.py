@@ -168,7 +168,7 @@ def score_repeat_purchase(t: Tables, score_date, model_path: str) -> DataFrame:
             .withColumn("predicted", F.col("probability") >= 0.5))
 
 
-# Reference SQL for cross-checking in DuckDB; {cutoff} is a timestamp literal.
+# Plain SQL for cross-checking in DuckDB; {cutoff} is a timestamp literal.
 CUSTOMER_FEATURES_SQL = """
 WITH s AS (SELECT * FROM pharmacy_sale WHERE sale_datetime < TIMESTAMP '{cutoff}'),
 share AS (SELECT si.medicine_id,

@@ -88,7 +88,7 @@ def basket_size_by_channel(t: Tables) -> DataFrame:
                      F.asc_nulls_last("payment_mode")))
 
 
-# Reference SQL for cross-checking in DuckDB.
+# Plain SQL for cross-checking in DuckDB.
 STOCK_TURNOVER_SQL = """
 WITH ids AS (SELECT DISTINCT medicine_id FROM medicine WHERE medicine_id IS NOT NULL),
 months AS (SELECT unnest(generate_series(DATE '{first_month}', DATE '{last_month}',

@@ -285,7 +285,7 @@ def margin_with_fallback_cost(t: Tables) -> DataFrame:
                      F.asc_nulls_last("name")))
 
 
-# Reference SQL: the plain line-level statements, for cross-checking in DuckDB.
+# Plain SQL: the line-level statements, for cross-checking in DuckDB.
 MEDICINE_MARGIN_SQL = """
 SELECT m.medicine_id, m.name,
        sum((si.selling_price - coalesce(ps.purchase_price, 0)) * si.sold_quantity)::double

@@ -397,7 +397,7 @@ def basket_size_by_channel(spark: SparkSession, path: str) -> DataFrame:
     return insights.basket_size_by_channel(load_tables(spark, path))
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
     params = {

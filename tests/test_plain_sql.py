@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every job with a plain SQL statement returns the same rows as DuckDB running it."""
 
 import os
 
@@ -8,7 +8,7 @@ from shelflife.plans import jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_over
 
-CASES = sorted(jobs.reference_sql())
+CASES = sorted(jobs.plain_sql())
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -19,10 +19,10 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_plain_sql(spark, folder, name):
     path, con = folder
     actual = getattr(jobs, name)(spark, path)
-    expected_cursor = con.execute(jobs.reference_sql()[name])
+    expected_cursor = con.execute(jobs.plain_sql()[name])
     expected_cols = [d[0] for d in expected_cursor.description]
     expected = expected_cursor.fetchall()
     assert actual.columns == expected_cols

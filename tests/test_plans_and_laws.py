@@ -150,3 +150,10 @@ def test_cost_fallback_latest_against_brute_force(spark):
     assert got[4] == (None, "none")
     med = {r.sale_item_id: r.fallback_cost for r in margin.cost_fallback_median(t).collect()}
     assert med[3] == pytest.approx(41.5)
+
+
+def test_stock_movement_reads_each_fact_table_once(t):
+    plan = stock.stock_movement(t, START, END)._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet [^\n]*Location: InMemoryFileIndex[^\n]*?/(\w+)\.parquet",
+                       plan)
+    assert sorted(scans) == ["medicine", "pharmacy_sale", "pharmacy_sale_item", "purchase_stock"]
