@@ -88,6 +88,27 @@ def basket_size_by_channel(t: Tables) -> DataFrame:
                      F.asc_nulls_last("payment_mode")))
 
 
+def price_realisation(t: Tables) -> DataFrame:
+    """Per catalogue (medicine_id, name): mean selling price per unit after line discounts,
+    and that price as a percentage of the printed maximum price (mrp).
+
+    Lines with a null price or quantity are left out; a group without units or
+    without an mrp has a null percentage.
+    """
+    g = gross()
+    per_med = (t.pharmacy_sale_item.where(g.isNotNull()).groupBy("medicine_id")
+               .agg(F.sum(g - F.coalesce("discount_amount", F.lit(0))).alias("net"),
+                    F.sum("sold_quantity").alias("units")))
+    grouped = (per_med.join(t.medicine.select("medicine_id", "name", "mrp"), "medicine_id")
+               .groupBy("medicine_id", "name", "mrp")
+               .agg(F.sum("net").alias("net"), F.sum("units").alias("units")))
+    unit_price = ratio("net", "units")
+    return (grouped.select("medicine_id", "name", dbl("mrp").alias("mrp"),
+                           unit_price.alias("mean_net_unit_price"),
+                           pct(unit_price, "mrp").alias("realisation_pct"))
+            .orderBy(F.asc_nulls_last("realisation_pct"), "medicine_id", "name"))
+
+
 # Plain SQL for cross-checking in DuckDB.
 STOCK_TURNOVER_SQL = """
 WITH ids AS (SELECT DISTINCT medicine_id FROM medicine WHERE medicine_id IS NOT NULL),
@@ -147,3 +168,14 @@ SELECT s.customer_type, s.payment_mode, count(*) AS sales,
 FROM b JOIN pharmacy_sale s ON s.sale_id = b.sale_id
 GROUP BY 1, 2
 """
+
+PRICE_REALISATION_SQL = """
+SELECT m.medicine_id, m.name, m.mrp::double AS mrp,
+       sum(si.selling_price * si.sold_quantity - coalesce(si.discount_amount, 0))::double
+         / nullif(sum(si.sold_quantity), 0) AS mean_net_unit_price,
+       sum(si.selling_price * si.sold_quantity - coalesce(si.discount_amount, 0))::double
+         / nullif(sum(si.sold_quantity), 0) / nullif(m.mrp::double, 0) * 100.0 AS realisation_pct
+FROM pharmacy_sale_item si JOIN medicine m ON si.medicine_id = m.medicine_id
+WHERE si.selling_price IS NOT NULL AND si.sold_quantity IS NOT NULL
+GROUP BY m.medicine_id, m.name, m.mrp
+"""

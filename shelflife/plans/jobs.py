@@ -331,8 +331,13 @@ def export_reports(spark: SparkSession, path: str) -> DataFrame:
                                  PERIOD_END)
 
 
+# Bumped whenever the stored layout or the measures change, so old state is not reused.
+REFRESH_STATE_FORMAT = 1
+
+
 def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
-    state = f"{shared_root(spark)}/shelflife/monthly_revenue_state/{_data_key(path)}"
+    state = (f"{shared_root(spark)}/shelflife/monthly_revenue_state/"
+             f"f{REFRESH_STATE_FORMAT}-{_data_key(path)}")
     return refresh.refresh_monthly_revenue(spark, load_tables(spark, path), state)
 
 
@@ -397,6 +402,10 @@ def basket_size_by_channel(spark: SparkSession, path: str) -> DataFrame:
     return insights.basket_size_by_channel(load_tables(spark, path))
 
 
+def price_realisation(spark: SparkSession, path: str) -> DataFrame:
+    return insights.price_realisation(load_tables(spark, path))
+
+
 def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -471,6 +480,7 @@ def plain_sql() -> dict[str, str]:
         "supplier_price_trend": insights.SUPPLIER_PRICE_TREND_SQL,
         "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
         "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
+        "price_realisation": insights.PRICE_REALISATION_SQL,
         "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
         "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
