@@ -103,3 +103,24 @@ def test_repeat_purchase_model_beats_baseline_and_scores(spark, scratch_dir):
     assert scores.where("probability < 0 OR probability > 1").count() == 0
     assert scores.where("predicted != (probability >= 0.5)").count() == 0
     assert scores.count() == scores.select("customer_id").distinct().count()
+
+
+def test_repeat_purchase_model_learns_a_planted_signal(spark, scratch_dir):
+    # Made-up customers: those with three or more sales before the cutoff buy again after it.
+    sales, lines, sale_id = [], [], 1
+    for customer in range(1, 241):
+        frequent = customer % 2 == 0
+        for k in range(4 if frequent else 1):
+            sales.append((sale_id, dt.datetime(2024, 6 + k, 1 + customer % 20, 10), "Retail",
+                          "Cash", customer))
+            lines.append((sale_id, sale_id, 1, "X", 1, None, None, False,
+                          dt.datetime(2024, 12, 31)))
+            sale_id += 1
+        if frequent:
+            sales.append((sale_id, dt.datetime(2025, 2, 1 + customer % 20, 10), "Retail",
+                          "Cash", customer))
+            sale_id += 1
+    t = hand_tables(spark, pharmacy_sale=sales, pharmacy_sale_item=lines)
+    row = customers.train_repeat_purchase(t, dt.datetime(2025, 1, 1), 182, seed=3).first()
+    assert row["n_customers"] == 240 and row["n_positive"] == 120
+    assert row["accuracy"] >= 0.95
