@@ -19,7 +19,8 @@ BATCH_KEY = ["batch_no", "medicine_id"]
 
 
 def _date(d) -> Column:
-    return F.lit(d).cast("date")
+    """A date literal; ``None`` means today's date, as the expiry reports default to."""
+    return F.current_date() if d is None else F.lit(d).cast("date")
 
 
 def _midnight_after(d) -> Column:
@@ -49,8 +50,9 @@ def _window_purchases(t: Tables, as_of, days: int) -> DataFrame:
     return t.purchase_stock.where(F.col("expiry_date").between(lo, F.date_add(lo, days)))
 
 
-def near_expiry_batches(t: Tables, as_of, days: int = 60) -> DataFrame:
-    """Batches expiring within [as_of, as_of + days] that still hold stock.
+def near_expiry_batches(t: Tables, as_of=None, days: int = 60) -> DataFrame:
+    """Batches expiring within [as_of, as_of + days] that still hold stock (as_of: today
+    when not given).
 
     Purchase rows equal in batch, medicine, catalogue name, expiry and
     quantity merge into one row, and every matching sale line (sold at any
@@ -78,7 +80,7 @@ def near_expiry_batches(t: Tables, as_of, days: int = 60) -> DataFrame:
                      F.asc_nulls_last("medicine_id")))
 
 
-def expiry_risk_summary(t: Tables, as_of, days: int = 60) -> DataFrame:
+def expiry_risk_summary(t: Tables, as_of=None, days: int = 60) -> DataFrame:
     """Count, remaining units and cost of the near-expiry batches. Always one row.
 
     A row's unit cost is the mean non-null price of the purchase rows that
@@ -98,7 +100,7 @@ def expiry_risk_summary(t: Tables, as_of, days: int = 60) -> DataFrame:
                       F.coalesce("cost", F.lit(0.0)).alias("remaining_cost"))
 
 
-def markdown_candidates(t: Tables, as_of, days: int = 60, n: int = 100) -> DataFrame:
+def markdown_candidates(t: Tables, as_of=None, days: int = 60, n: int = 100) -> DataFrame:
     """Near-expiry batches to promote first: highest-margin medicines, then soonest expiry."""
     from shelflife.operators.margin import margin_by_medicine_id
 

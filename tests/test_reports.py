@@ -160,3 +160,12 @@ def test_validation_rules_and_reconciliation(spark):
     assert clean.distinct().count() + quarantined + (clean.count() - clean.distinct().count()) \
         == len(lines)
     assert clean.distinct().count() == 2
+
+
+def test_expiry_window_defaults_to_today(spark):
+    today = dt.date.today()
+    buys = [(1, 1, 1, "T", None, today - dt.timedelta(days=3), today + dt.timedelta(days=5), 4,
+             D("1.00"), 0)]
+    t = hand_tables(spark, purchase_stock=buys, pharmacy_sale_item=[])
+    assert rows(stock.near_expiry_batches(t)) == [("T", 1, "A", today + dt.timedelta(days=5),
+                                                   4, 0, 4)]
