@@ -43,6 +43,9 @@ BASKET_MIN_SUPPORT = 0.004
 BASKET_MIN_CONFIDENCE = 0.05
 MODEL_SEED = 7
 STREAM_LOW_STOCK = 10
+# Buckets of the managed sale and sale-line tables (co-located on sale_id). Size it so
+# one bucket of the line table is a few hundred megabytes at the production volume.
+INGEST_BUCKETS = 16
 HOURLY_LATENESS = "2 hours"
 
 
@@ -314,7 +317,7 @@ def repeat_purchase_scoring(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_tables(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.ingest_tables(spark, path)
+    return catalog.ingest_tables(spark, path, buckets=INGEST_BUCKETS)
 
 
 def table_inventory(spark: SparkSession, path: str) -> DataFrame:

@@ -31,24 +31,34 @@ def check_schema(name: str, found: StructType) -> None:
         raise SchemaMismatch(f"{name}: missing or retyped {missing}; undeclared {extra}")
 
 
+# Tables co-bucketed on the key most reports join them by: lines and their sales.
+BUCKET_KEYS = {"pharmacy_sale": "sale_id", "pharmacy_sale_item": "sale_id"}
+
+
 def ingest_table(spark: SparkSession, path: str, name: str, database: str,
-                 fmt: str = "parquet") -> tuple[str, int, int]:
+                 fmt: str = "parquet", buckets: int | None = None) -> tuple[str, int, int]:
     """Validate one table's files against its declared schema and replace its managed table.
 
-    Rows are written exactly as stored. Returns (table_name, row_count, column_count),
-    the count taken from the written table.
+    Rows are written exactly as stored. With ``buckets``, the sale and sale-line
+    tables are bucketed and sorted by ``sale_id`` (same bucket count), so the
+    reports' line-to-sale join reads co-located buckets without a shuffle.
+    Returns (table_name, row_count, column_count), the count taken from the
+    written table.
     """
     location = table_path(path, name, fmt)
     found = spark.read.format(fmt).load(location).schema
     check_schema(name, found)
-    spark.read.schema(SCHEMAS[name]).format(fmt).load(location) \
-        .write.mode("overwrite").saveAsTable(f"{database}.{name}")
+    writer = spark.read.schema(SCHEMAS[name]).format(fmt).load(location).write.mode("overwrite")
+    if buckets and name in BUCKET_KEYS:
+        writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
+    writer.saveAsTable(f"{database}.{name}")
     written = spark.table(f"{database}.{name}")
     return name, written.count(), len(written.columns)
 
 
 def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
-                  fmt: str = "parquet", parallel: int = 3) -> DataFrame:
+                  fmt: str = "parquet", parallel: int = 3,
+                  buckets: int | None = None) -> DataFrame:
     """Load the six raw tables into managed tables, skipping any whose schema differs.
 
     A mismatched table is reported by omission (nothing is written for it);
@@ -59,7 +69,7 @@ def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
 
     def load(name):
         try:
-            return ingest_table(spark, path, name, db, fmt)
+            return ingest_table(spark, path, name, db, fmt, buckets)
         except SchemaMismatch:
             return None
 
@@ -69,6 +79,11 @@ def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
     return spark.createDataFrame(loaded, "table_name string, row_count bigint, column_count int")
 
 
+def load_managed_tables(spark: SparkSession, database: str) -> Tables:
+    """The six tables as written by ``ingest_tables`` (bucketing, if any, is kept)."""
+    return Tables(**{name: spark.table(f"{database}.{name}") for name in TABLE_NAMES})
+
+
 def table_inventory(t: Tables) -> DataFrame:
     """Each table with its stored row count (repeats and nulls included) and column count."""
     rows = [df.agg(F.count(F.lit(1)).alias("row_count")).select(

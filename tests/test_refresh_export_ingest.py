@@ -68,3 +68,20 @@ def test_table_inventory_counts_every_row(spark):
     got = {r[0]: (r[1], r[2]) for r in catalog.table_inventory(hand_tables(spark)).collect()}
     assert got["stock_move"] == (0, 7)
     assert got["pharmacy_sale_item"] == (4, 9)
+
+
+def test_bucketed_sale_tables_join_without_a_shuffle(spark, scratch_dir):
+    src = os.path.join(data_root(), "sf0.01")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucket_case LOCATION '{scratch_dir}/db'")
+    catalog.ingest_tables(spark, src, database="bucket_case", buckets=4).collect()
+    t = catalog.load_managed_tables(spark, "bucket_case")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = revenue.monthly_revenue(t)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        rows = report.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "hashpartitioning(sale_id" not in plan
+    assert_same_rows(rows, revenue.monthly_revenue(load_tables(spark, src)).collect())
