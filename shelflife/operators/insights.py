@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import dbl, gross, month_start, pct, ratio
-from shelflife.operators.stock import monthly_ledger_by_id
+from shelflife.operators.stock import monthly_ledger_by_id, stock_on_hand
 from shelflife.sources.tables import Tables
 
 
@@ -109,6 +109,31 @@ def price_realisation(t: Tables) -> DataFrame:
             .orderBy(F.asc_nulls_last("realisation_pct"), "medicine_id", "name"))
 
 
+def dead_stock(t: Tables, as_of, days: int = 90) -> DataFrame:
+    """Catalogue rows holding stock at ``as_of`` that sold nothing in the ``days`` before.
+
+    Stock on hand is purchases by ``as_of`` minus sales by the end of that day;
+    the last sale date looks at all sales up to the end of ``as_of``
+    (null when the medicine never sold).
+    """
+    end = _date(as_of)
+    cut = F.date_add(end, 1).cast("timestamp_ntz")
+    sales = (t.pharmacy_sale.where(F.col("sale_datetime") < cut)
+             .select("sale_id", F.to_date("sale_datetime").alias("d")))
+    last = (t.pharmacy_sale_item.select("sale_id", "medicine_id").join(sales, "sale_id")
+            .groupBy("medicine_id").agg(F.max("d").alias("last_sale_date")))
+    rows = (t.medicine.select("medicine_id", "name")
+            .join(stock_on_hand(t, as_of), "medicine_id", "left")
+            .join(last, "medicine_id", "left")
+            .select("medicine_id", "name",
+                    F.coalesce("stock_on_hand", F.lit(0)).cast("bigint").alias("stock_on_hand"),
+                    "last_sale_date",
+                    F.datediff(end, "last_sale_date").alias("days_since_last_sale")))
+    idle = F.col("last_sale_date").isNull() | (F.col("last_sale_date") <= F.date_sub(end, days))
+    return (rows.where((F.col("stock_on_hand") > 0) & idle)
+            .orderBy(F.desc("stock_on_hand"), F.asc_nulls_last("medicine_id"), "name"))
+
+
 # Plain SQL for cross-checking in DuckDB.
 STOCK_TURNOVER_SQL = """
 WITH ids AS (SELECT DISTINCT medicine_id FROM medicine WHERE medicine_id IS NOT NULL),
@@ -179,3 +204,25 @@ FROM pharmacy_sale_item si JOIN medicine m ON si.medicine_id = m.medicine_id
 WHERE si.selling_price IS NOT NULL AND si.sold_quantity IS NOT NULL
 GROUP BY m.medicine_id, m.name, m.mrp
 """
+
+DEAD_STOCK_SQL = """
+WITH soh AS (
+  SELECT m.medicine_id,
+         coalesce((SELECT sum(purchase_quantity) FROM purchase_stock ps
+                   WHERE ps.medicine_id = m.medicine_id AND ps.purchase_date <= DATE '{as_of}'), 0)
+         - coalesce((SELECT sum(si.sold_quantity) FROM pharmacy_sale_item si
+                     JOIN pharmacy_sale s ON si.sale_id = s.sale_id
+                     WHERE si.medicine_id = m.medicine_id
+                       AND s.sale_datetime < DATE '{as_of}' + INTERVAL 1 DAY), 0) AS v,
+         (SELECT max(s.sale_datetime::date) FROM pharmacy_sale_item si
+          JOIN pharmacy_sale s ON si.sale_id = s.sale_id
+          WHERE si.medicine_id = m.medicine_id
+            AND s.sale_datetime < DATE '{as_of}' + INTERVAL 1 DAY) AS last_sale_date
+  FROM (SELECT DISTINCT medicine_id FROM medicine) m)
+SELECT m.medicine_id, m.name, coalesce(soh.v, 0)::bigint AS stock_on_hand, soh.last_sale_date,
+       (DATE '{as_of}' - soh.last_sale_date)::int AS days_since_last_sale
+FROM medicine m LEFT JOIN soh ON soh.medicine_id = m.medicine_id
+WHERE coalesce(soh.v, 0) > 0
+  AND (soh.last_sale_date IS NULL OR soh.last_sale_date <= DATE '{as_of}' - {days})
+ORDER BY stock_on_hand DESC, m.medicine_id NULLS LAST, m.name
+"""

@@ -409,6 +409,10 @@ def price_realisation(spark: SparkSession, path: str) -> DataFrame:
     return insights.price_realisation(load_tables(spark, path))
 
 
+def dead_stock(spark: SparkSession, path: str) -> DataFrame:
+    return insights.dead_stock(load_tables(spark, path), AS_OF)
+
+
 def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -484,6 +488,7 @@ def plain_sql() -> dict[str, str]:
         "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
         "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
         "price_realisation": insights.PRICE_REALISATION_SQL,
+        "dead_stock": insights.DEAD_STOCK_SQL.replace("{days}", "90"),
         "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
         "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
