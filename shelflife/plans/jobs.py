@@ -363,30 +363,36 @@ def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
     return stream_stock.read_stock_alerts(spark, f"{run}/table")
 
 
+def _landing_table(spark: SparkSession, job: str, run: str) -> str:
+    return f"{table_database(spark)}.{job}_{run.rsplit('/', 1)[-1]}"
+
+
 def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_sale_item_ingest")
+    table = _landing_table(spark, "sale_item_landing", run)
     query = stream_ingest.start_sale_item_landing(
-        read_stream(spark, path, "pharmacy_sale_item"), f"{run}/table", f"{run}/checkpoint")
+        read_stream(spark, path, "pharmacy_sale_item"), table, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(SCHEMAS["pharmacy_sale_item"]).parquet(f"{run}/table")
+    return spark.table(table)
 
 
 def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_stock_move_ingest")
+    table = _landing_table(spark, "stock_move_landing", run)
     query = stream_ingest.start_stock_move_landing(
-        read_stream(spark, path, "stock_move"), f"{run}/table", f"{run}/checkpoint")
+        read_stream(spark, path, "stock_move"), table, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(SCHEMAS["stock_move"]).parquet(f"{run}/table")
+    return spark.table(table)
 
 
 def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_hourly_sales")
+    table = _landing_table(spark, "hourly_sales", run)
     query = stream_revenue.start_hourly_sales(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
-        f"{run}/table", f"{run}/checkpoint", HOURLY_LATENESS)
+        table, f"{run}/checkpoint", HOURLY_LATENESS)
     query.awaitTermination()
-    return (spark.read.schema(stream_revenue.HOURLY_SCHEMA).parquet(f"{run}/table")
-            .orderBy("hour_start"))
+    return spark.table(table).orderBy("hour_start")
 
 
 def stock_turnover(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,29 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflife.sources.schemas import STOCK_MOVE
 
 
-def start_sale_item_landing(lines: DataFrame, path: str, checkpoint: str,
+def start_sale_item_landing(lines: DataFrame, table: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Append each sale line id once to the Parquet table at ``path``.
+    """Append each sale line id once to the managed table ``table``.
 
     Repeated loads are exact copies, so streaming de-duplication on the id
-    (state kept in the checkpoint) plus the exactly-once file sink suffice.
+    (state kept in the checkpoint) plus the exactly-once table sink suffice.
     """
     writer = (lines.dropDuplicates(["sale_item_id"]).writeStream.outputMode("append")
-              .format("parquet").option("path", path).option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.toTable(table)
 
 
-def _landed_ids(spark, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STOCK_MOVE).parquet(path).select("move_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "move_id bigint")
+def _landed_ids(spark, table: str) -> DataFrame:
+    if spark.catalog.tableExists(table):
+        return spark.table(table).select("move_id")
+    return spark.createDataFrame([], "move_id bigint")
 
 
-def start_stock_move_landing(moves: DataFrame, path: str, checkpoint: str,
+def start_stock_move_landing(moves: DataFrame, table: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Append each move id once, keeping its earliest arrival, to the Parquet table at ``path``.
+    """Append each move id once, keeping its earliest arrival, to the managed table ``table``.
 
     Each micro-batch keeps the earliest copy of every move id it holds and
     drops ids already landed; replaying a batch after a failure therefore adds
@@ -43,8 +41,8 @@ def start_stock_move_landing(moves: DataFrame, path: str, checkpoint: str,
         first = Window.partitionBy("move_id").orderBy("received_at")
         earliest = (batch.withColumn("_r", F.row_number().over(first))
                     .where(F.col("_r") == 1).drop("_r"))
-        fresh = earliest.join(_landed_ids(batch.sparkSession, path), "move_id", "left_anti")
-        fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").parquet(path)
+        fresh = earliest.join(_landed_ids(batch.sparkSession, table), "move_id", "left_anti")
+        fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").saveAsTable(table)
 
     writer = moves.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer

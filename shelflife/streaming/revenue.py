@@ -55,10 +55,6 @@ def read_monthly_revenue(spark, table: str) -> DataFrame:
     return read_current(spark, table, ["month_start"], MONTHLY_STATE_SCHEMA)
 
 
-HOURLY_SCHEMA = ("hour_start timestamp_ntz, hour_end timestamp_ntz, units_sold bigint, "
-                 "gross_sales double, line_count bigint")
-
-
 def hourly_sales(lines: DataFrame, t: Tables, lateness: str = "2 hours") -> DataFrame:
     """Hourly units and gross by sale time; each hour closes once the watermark passes it."""
     sales = t.pharmacy_sale.where(F.col("sale_datetime").isNotNull()).select(
@@ -74,10 +70,10 @@ def hourly_sales(lines: DataFrame, t: Tables, lateness: str = "2 hours") -> Data
                       dbl("g").alias("gross_sales"), F.col("n").alias("line_count"))
 
 
-def start_hourly_sales(lines: DataFrame, t: Tables, path: str, checkpoint: str,
+def start_hourly_sales(lines: DataFrame, t: Tables, table: str, checkpoint: str,
                        lateness: str = "2 hours", available_now: bool = True) -> StreamingQuery:
-    """Append each closed hour to the Parquet table at ``path`` (exactly-once file sink)."""
+    """Append each closed hour to the managed table ``table`` (exactly-once sink)."""
     writer = (hourly_sales(lines, t, lateness).writeStream.outputMode("append")
-              .format("parquet").option("path", path).option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.toTable(table)

@@ -90,26 +90,31 @@ def test_stream_stock_alerts_counts_each_move_once(spark, scratch_dir):
     assert_same_rows(got.collect(), want.collect())
 
 
+def _landing_db(spark, scratch, name):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{scratch}/{name}'")
+    return f"{name}.landed"
+
+
 def test_sale_item_landing_keeps_each_id_once(spark, scratch_dir):
     src, drops, landing = _feed(spark, "pharmacy_sale_item", "loaded_at", scratch_dir)
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    out, ck = _landing_db(spark, scratch_dir, "lines_case"), os.path.join(scratch_dir, "ck")
     for upto in (2, PARTS, PARTS):
         _release(drops, landing, upto)
         ingest.start_sale_item_landing(_stream(spark, "pharmacy_sale_item", landing), out, ck) \
             .awaitTermination()
-    got = spark.read.parquet(out)
+    got = spark.table(out)
     assert got.count() == src.select("sale_item_id").distinct().count()
     assert_same_rows(got.collect(), src.distinct().collect())
 
 
 def test_stock_move_landing_keeps_first_arrival(spark, scratch_dir):
     src, drops, landing = _feed(spark, "stock_move", "received_at", scratch_dir)
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    out, ck = _landing_db(spark, scratch_dir, "moves_case"), os.path.join(scratch_dir, "ck")
     for upto in (1, 3, PARTS):
         _release(drops, landing, upto)
         ingest.start_stock_move_landing(_stream(spark, "stock_move", landing), out, ck) \
             .awaitTermination()
-    got = spark.read.parquet(out)
+    got = spark.table(out)
     first = (src.groupBy("move_id").agg(F.min("received_at").alias("received_at"))
              .join(src, ["move_id", "received_at"]).dropDuplicates(["move_id"])
              .select(*SCHEMAS["stock_move"].fieldNames()))
@@ -119,11 +124,11 @@ def test_stock_move_landing_keeps_first_arrival(spark, scratch_dir):
 def test_hourly_sales_closes_hours_after_lateness(spark, scratch_dir):
     t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
     _, drops, landing = _feed(spark, "pharmacy_sale_item", "loaded_at", scratch_dir)
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    out, ck = _landing_db(spark, scratch_dir, "hourly_case"), os.path.join(scratch_dir, "ck")
     _release(drops, landing, PARTS)
     srev.start_hourly_sales(_stream(spark, "pharmacy_sale_item", landing), t, out, ck) \
         .awaitTermination()
-    got = spark.read.schema(srev.HOURLY_SCHEMA).parquet(out)
+    got = spark.table(out)
     assert got.count() > 0
     assert got.groupBy("hour_start").count().where("count > 1").count() == 0
     assert got.where(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) \
