@@ -54,12 +54,6 @@ def _data_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jvm_path).isDirectory()
-
-
 def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table as a file stream under its declared schema.
 
@@ -68,9 +62,10 @@ def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
-    if _is_folder(spark, location):
-        return reader.parquet(location)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
+    files = spark.read.schema(SCHEMAS[name]).parquet(location).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
+    return reader.parquet(location)
 
 
 def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
