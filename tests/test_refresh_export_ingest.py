@@ -85,3 +85,16 @@ def test_bucketed_sale_tables_join_without_a_shuffle(spark, scratch_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "hashpartitioning(sale_id" not in plan
     assert_same_rows(rows, revenue.monthly_revenue(load_tables(spark, src)).collect())
+
+
+def test_csv_tables_load_under_declared_schemas(spark, scratch_dir):
+    t = hand_tables(spark)
+    folder = os.path.join(scratch_dir, "csv")
+    for name, df in t.as_dict().items():
+        df.write.option("header", True).csv(os.path.join(folder, f"{name}.csv"))
+    back = load_tables(spark, folder, fmt="csv")
+    for name, df in t.as_dict().items():
+        assert back.as_dict()[name].schema == df.schema
+        assert_same_rows(back.as_dict()[name].collect(), df.collect())
+    assert_same_rows(revenue.monthly_revenue(back).collect(),
+                     revenue.monthly_revenue(t).collect())
