@@ -46,9 +46,22 @@ def ingest_table(spark: SparkSession, path: str, name: str, database: str,
     written table.
     """
     location = table_path(path, name, fmt)
-    found = spark.read.format(fmt).load(location).schema
-    check_schema(name, found)
-    writer = spark.read.schema(SCHEMAS[name]).format(fmt).load(location).write.mode("overwrite")
+    if fmt == "csv":
+        # CSV carries names but no types: check the header, then parse under the
+        # declared schema and fail on any value that does not fit its type.
+        header = spark.read.option("header", True).csv(location).columns
+        if header != SCHEMAS[name].fieldNames():
+            raise SchemaMismatch(f"{name}: header {header}")
+        source = (spark.read.schema(SCHEMAS[name]).option("header", True)
+                  .option("mode", "FAILFAST").csv(location))
+        try:
+            source.write.format("noop").mode("overwrite").save()
+        except Exception as exc:
+            raise SchemaMismatch(f"{name}: {exc}") from exc
+    else:
+        check_schema(name, spark.read.format(fmt).load(location).schema)
+        source = spark.read.schema(SCHEMAS[name]).format(fmt).load(location)
+    writer = source.write.mode("overwrite")
     if buckets and name in BUCKET_KEYS:
         writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
     writer.saveAsTable(f"{database}.{name}")

@@ -98,3 +98,18 @@ def test_csv_tables_load_under_declared_schemas(spark, scratch_dir):
         assert_same_rows(back.as_dict()[name].collect(), df.collect())
     assert_same_rows(revenue.monthly_revenue(back).collect(),
                      revenue.monthly_revenue(t).collect())
+
+
+def test_csv_ingest_checks_header_and_values(spark, scratch_dir):
+    t = hand_tables(spark)
+    src = os.path.join(scratch_dir, "raw")
+    for name, df in t.as_dict().items():
+        if name == "medicine":
+            # Made-up corruption for the test: a tax rate that is not a number.
+            df = df.withColumn("gst_percentage", F.lit("twelve"))
+        df.write.option("header", True).csv(os.path.join(src, f"{name}.csv"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS csv_case LOCATION '{scratch_dir}/db'")
+    got = {r[0]: r[1] for r in
+           catalog.ingest_tables(spark, src, database="csv_case", fmt="csv").collect()}
+    assert "medicine" not in got
+    assert got["pharmacy_sale_item"] == 4 and got["supplier_dim"] == 1
