@@ -76,6 +76,14 @@ def monthly_revenue_tax_inclusive(spark: SparkSession, path: str) -> DataFrame:
     return revenue.monthly_revenue_tax_inclusive(load_tables(spark, path))
 
 
+def category_revenue_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.category_revenue_monthly(load_tables(spark, path))
+
+
+def sales_by_weekday_hour(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.sales_by_weekday_hour(load_tables(spark, path))
+
+
 def gst_by_rate_monthly(spark: SparkSession, path: str) -> DataFrame:
     return revenue.gst_by_rate_monthly(load_tables(spark, path))
 
@@ -428,6 +436,8 @@ def plain_sql() -> dict[str, str]:
         "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "monthly_revenue_tax_inclusive": revenue.MONTHLY_REVENUE_TAX_INCLUSIVE_SQL,
         "gst_by_rate_monthly": revenue.GST_BY_RATE_MONTHLY_SQL,
+        "category_revenue_monthly": revenue.CATEGORY_REVENUE_MONTHLY_SQL,
+        "sales_by_weekday_hour": revenue.SALES_BY_WEEKDAY_HOUR_SQL,
         "revenue_by_customer_payment": revenue.REVENUE_BY_CUSTOMER_PAYMENT_SQL,
         "top_medicines_by_quantity": revenue.TOP_MEDICINES_BY_QUANTITY_SQL,
         "top_medicines_by_revenue": revenue.TOP_MEDICINES_BY_REVENUE_SQL,
