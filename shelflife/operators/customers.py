@@ -89,6 +89,8 @@ def prepare_features(t: Tables, cutoff) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy(F.desc("n"), F.asc("customer_type"))
     mode = (typed.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
             .select("customer_id", "customer_type"))
+    # The label table has one row per distinct customer-type spelling, so the
+    # unpartitioned window numbering it runs over a handful of rows.
     labels = (mode.select("customer_type").distinct()
               .withColumn("customer_type_index",
                           (F.row_number().over(Window.orderBy("customer_type")) - 1).cast("int")))
