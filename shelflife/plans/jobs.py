@@ -359,10 +359,11 @@ def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "stream_stock_alerts")
-    query = stream_stock.start_stock_alerts(
-        read_stream(spark, path, "stock_move"), AS_OF, f"{run}/table", f"{run}/checkpoint",
-        STREAM_LOW_STOCK)
-    query.awaitTermination()
+    landing = _landing_table(spark, "stock_alert_moves", run)
+    for query in stream_stock.run_stock_pipeline(
+            read_stream(spark, path, "stock_move"), AS_OF, landing, f"{run}/table",
+            f"{run}/checkpoint", STREAM_LOW_STOCK):
+        query.awaitTermination()
     return stream_stock.read_stock_alerts(spark, f"{run}/table")
 
 
@@ -500,6 +501,12 @@ def plain_sql() -> dict[str, str]:
         "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
         "price_realisation": insights.PRICE_REALISATION_SQL,
         "dead_stock": insights.DEAD_STOCK_SQL.replace("{days}", "90"),
+        "table_inventory": catalog.TABLE_INVENTORY_SQL,
+        "ingest_tables": catalog.TABLE_INVENTORY_SQL,
+        "stream_sale_item_ingest": stream_ingest.SALE_ITEM_LANDING_SQL,
+        "stream_stock_move_ingest": stream_ingest.STOCK_MOVE_LANDING_SQL,
+        "stream_stock_alerts": stream_stock.STOCK_ALERTS_SQL.replace(
+            "{threshold}", str(STREAM_LOW_STOCK)),
         "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
         "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "export_reports": export.MONTHLY_REVENUE_CSV_SQL,

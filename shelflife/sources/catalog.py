@@ -109,3 +109,11 @@ def table_inventory(t: Tables) -> DataFrame:
 def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` stored rows of a table with all its columns, unchanged."""
     return df.limit(n)
+
+
+# Plain SQL for cross-checking in DuckDB: the inventory of the six tables (column counts
+# are those of the declared schemas).
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"{len(SCHEMAS[name].fields)}::int AS column_count FROM {name}"
+    for name in TABLE_NAMES) + "\nORDER BY table_name"

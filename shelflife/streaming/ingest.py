@@ -22,6 +22,12 @@ def start_sale_item_landing(lines: DataFrame, table: str, checkpoint: str,
     return writer.toTable(table)
 
 
+def ensure_landing_table(spark, table: str) -> None:
+    """Create the empty landing table for stock moves if it does not exist yet."""
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], STOCK_MOVE).write.saveAsTable(table)
+
+
 def _landed_ids(spark, table: str) -> DataFrame:
     if spark.catalog.tableExists(table):
         return spark.table(table).select("move_id")
@@ -41,9 +47,26 @@ def start_stock_move_landing(moves: DataFrame, table: str, checkpoint: str,
         first = Window.partitionBy("move_id").orderBy("received_at")
         earliest = (batch.withColumn("_r", F.row_number().over(first))
                     .where(F.col("_r") == 1).drop("_r"))
-        fresh = earliest.join(_landed_ids(batch.sparkSession, table), "move_id", "left_anti")
+        bounds = earliest.agg(F.min("move_id").alias("lo"), F.max("move_id").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        # Ids rise with time and copies arrive within days, so only landed rows in the
+        # batch's id range can clash; the range filter lets Parquet skip older row groups.
+        landed = _landed_ids(batch.sparkSession, table).where(
+            F.col("move_id").between(bounds["lo"], bounds["hi"]))
+        fresh = earliest.join(landed, "move_id", "left_anti")
         fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").saveAsTable(table)
 
     writer = moves.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+# Plain SQL for cross-checking in DuckDB: what the landed tables hold after the whole feed.
+SALE_ITEM_LANDING_SQL = "SELECT DISTINCT * FROM pharmacy_sale_item"
+
+STOCK_MOVE_LANDING_SQL = """
+SELECT move_id, medicine_id, batch_no, kind, quantity, moved_at, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY move_id ORDER BY received_at) AS r FROM stock_move)
+WHERE r = 1
+"""

@@ -66,17 +66,19 @@ def test_stream_monthly_revenue_equals_batch_after_restart(spark, scratch_dir):
 
 def test_stream_stock_alerts_counts_each_move_once(spark, scratch_dir):
     src, drops, landing = _feed(spark, "stock_move", "received_at", scratch_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS alerts_case LOCATION '{scratch_dir}/db'")
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
     as_of = dt.date(2025, 6, 1)
-    _release(drops, landing, 1)
-    sstock.start_stock_alerts(_stream(spark, "stock_move", landing), as_of, table, ck) \
-        .awaitTermination()
-    _release(drops, landing, PARTS)
-    sstock.start_stock_alerts(_stream(spark, "stock_move", landing), as_of, table, ck) \
-        .awaitTermination()
+    for upto in (1, PARTS):
+        _release(drops, landing, upto)
+        for q in sstock.run_stock_pipeline(_stream(spark, "stock_move", landing), as_of,
+                                           "alerts_case.moves", table, ck):
+            q.awaitTermination()
     got = sstock.read_stock_alerts(spark, table)
-    # Batch twin: one row per move id, then plain conditional sums.
-    once = src.dropDuplicates(["move_id"]).where(F.col("batch_no").isNotNull())
+    # Batch twin: the earliest arrival of each move id, then plain conditional sums.
+    first = Window.partitionBy("move_id").orderBy("received_at")
+    once = (src.withColumn("_r", F.row_number().over(first)).where("_r = 1")
+            .where(F.col("batch_no").isNotNull()))
     k, q = F.col("kind"), F.col("quantity")
     cut = F.lit("2025-06-02").cast("timestamp_ntz")
     signed = F.when(k == "purchase", q).when(k == "sale", -q).when(k == "adjustment", q)
