@@ -15,7 +15,6 @@ the map-side partial aggregate.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

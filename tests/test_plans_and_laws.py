@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelflife.operators import (approx, baskets, checks, margin, planning, revenue, stock,
                                  suppliers)
 from shelflife.sources.tables import load_tables
-from tests.compare import assert_same_rows
 from tests.conftest import data_root
 from tests.fixtures import AS_OF, END, START
 
