@@ -148,3 +148,22 @@ def test_change_log_compaction_keeps_current_rows(spark, scratch_dir):
     assert_same_rows(sinks.read_current(spark, log, ["k"], schema).collect(), want)
     sinks.compact(spark, log, ["k"], schema, snap)
     assert_same_rows(sinks.read_current(spark, snap, ["k"], schema).collect(), want)
+
+
+def test_read_stream_takes_a_table_file_or_folder(spark, scratch_dir):
+    from shelflife.plans.jobs import read_stream
+    from tests.fixtures import hand_tables
+    t = hand_tables(spark)
+    folder = os.path.join(scratch_dir, "tables")
+    t.stock_move.write.parquet(os.path.join(folder, "stock_move.parquet"))
+    t.pharmacy_sale_item.coalesce(1).write.parquet(os.path.join(scratch_dir, "single"))
+    part = [f for f in os.listdir(os.path.join(scratch_dir, "single")) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(scratch_dir, "single", part),
+              os.path.join(folder, "pharmacy_sale_item.parquet"))
+    for name, rows in [("pharmacy_sale_item", 4), ("stock_move", 0)]:
+        q = (read_stream(spark, folder, name).writeStream.format("memory")
+             .queryName(f"probe_{name}").option("checkpointLocation",
+                                                os.path.join(scratch_dir, f"ck_{name}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert spark.table(f"probe_{name}").count() == rows
