@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,18 @@ def split_sale_items(spark: SparkSession, t: Tables, database: str | None = None
     flagged.write.mode("overwrite").saveAsTable(f"{db}.sale_item_flags")
     staged = spark.table(f"{db}.sale_item_flags")
     columns = t.pharmacy_sale_item.columns
-    (staged.where(F.size("reasons") == 0).select(*columns).distinct()
-     .write.mode("overwrite").saveAsTable(f"{db}.sale_item_clean"))
-    (staged.where(F.size("reasons") > 0)
-     .write.mode("overwrite").saveAsTable(f"{db}.sale_item_quarantine"))
+    outputs = [
+        (staged.where(F.size("reasons") == 0).select(*columns).distinct(), "sale_item_clean"),
+        (staged.where(F.size("reasons") > 0), "sale_item_quarantine"),
+    ]
+
+    def write(item):
+        df, name = item
+        df.write.mode("overwrite").saveAsTable(f"{db}.{name}")
+
+    # Both outputs read only the staged table; they run as two concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(write, outputs))
     return (spark.table(f"{db}.sale_item_quarantine")
             .select("sale_item_id", F.explode("reasons").alias("reason"))
             .groupBy("sale_item_id", "reason").agg(F.count(F.lit(1)).alias("row_count")))
