@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.llm import languages, quality, toxicity
+from shelflife.llm.languages import language_profiles, with_language
 from shelflife.llm.mixing import mixed_sources
 from shelflife.llm.packing import packed_sequences
+from shelflife.llm.samples import at_most
 from shelflife.llm.simhash import near_duplicates
 from shelflife.llm.token_files import read_token_files, write_token_files
 from shelflife.llm.top_matches import top_matches
@@ -59,3 +62,40 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def fold(parts: int) -> Column:
+    """A document's fold, from 0, by the crc32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def labelled(spark: SparkSession, folder: str, label: str, known: Column, most: int) -> DataFrame:
+    """About ``most`` rows (doc_id, text, label) of the labelled documents for which ``known`` holds."""
+    labels = table(spark, folder, "labels").where(F.col(label).isNotNull()).where(known).select("doc_id", F.col(label).alias("label"))
+    # The sample's size is bounded, so it can go to every task that reads the documents.
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(at_most(labels, "doc_id", most)), "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from those outside fold 1 of 3."""
+    docs = table(spark, folder, "documents")
+    known = docs.where("lang is not null").where(fold(3) != 1).select("doc_id", "lang", "text")
+    profiles = language_profiles(at_most(known, "doc_id", languages.EXAMPLES, "lang"))
+    return with_language(docs.select("doc_id", "text", (fold(3) == 1).alias("held_out")), profiles).drop("text")
+
+
+def toxicity_index(spark: SparkSession, folder: str) -> toxicity.ExampleIndex:
+    """Labelled examples outside fold 1 of 3."""
+    return toxicity.example_index(labelled(spark, folder, "toxic", fold(3) != 1, toxicity.EXAMPLES))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from labels outside fold 1 of 3."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", (fold(3) == 1).alias("held_out"))
+    return toxicity.with_toxicity(docs, toxicity_index(spark, folder)).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from labels outside fold 2 of 4."""
+    trees = quality.quality_trees(labelled(spark, folder, "quality", fold(4) != 2, quality.EXAMPLES))
+    return quality.with_quality(table(spark, folder, "documents").select("doc_id", "text", (fold(4) == 2).alias("held_out")), trees).drop("text")
