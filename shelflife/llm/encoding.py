@@ -13,7 +13,7 @@ _SIGNS = r"!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"
 _WORD = re.compile(rf"([{_LETTERS}]+)([{_SIGNS}]*)")
 _PLAIN = re.compile(rf"[{_LETTERS}{_SIGNS}]+(?:\n[{_LETTERS}{_SIGNS}]+)*")
 _PARTS = re.compile(rf"[{_LETTERS}]+|[{_SIGNS}]+|\n")
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -90,7 +90,8 @@ class WordEncoder:
             return [w for w in text.replace("\n", " ").split(" ") if w]
         if not text:
             return []
-        words = _GAP.split(text) if _UNEVEN.search(text) else text.split(" ")
+        uneven = text[0].isspace() or text[-1].isspace() or any(x in text for x in ("  ", " \n", "\n ", "\n\n")) or _OTHER_SPACE.search(text)
+        words = _GAP.split(text) if uneven else text.split(" ")
         words[0] = "\n" + words[0]
         return words
 
