@@ -37,6 +37,16 @@ def tax_within(amount: str | Column, rate: str | Column = "gst_percentage") -> C
     return col(amount).cast("double") * r.cast("double") / (F.lit(100.0) + r.cast("double"))
 
 
+def local_time(value) -> Column:
+    """A date, a datetime without zone or ISO text as a time without zone, whatever zone the driver runs in."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def unset_clock() -> Column:
+    """The time that tills with an unset clock write on their sales."""
+    return local_time("2000-01-01")
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a timestamp or date."""
     return F.trunc(F.to_date(col(ts)), "month")

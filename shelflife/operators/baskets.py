@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shelflife.sources.tables import Tables
 
 
+MOST_BROADCAST_RULES = 100_000
+
+
 def baskets(t: Tables) -> DataFrame:
     """One row per sale_id with ``items``: its distinct non-null medicine ids, ascending."""
     return (t.pharmacy_sale_item.groupBy("sale_id")
@@ -56,6 +59,10 @@ def cross_sell_recommendations(t: Tables, k: int = 3, min_support: float = 0.004
     rules = association_rules(t, min_support, min_confidence).select(
         "antecedent", F.col("consequent")[0].alias("candidate"), "confidence",
         F.col("antecedent")[0].alias("first_item"))
+    # Rules are few at any support worth recommending by, but nothing bounds their number.
+    rules = rules.cache()
+    if rules.count() <= MOST_BROADCAST_RULES:
+        rules = F.broadcast(rules)
     held = baskets(t)
     opened = held.select("sale_id", "items", F.explode("items").alias("first_item"))
     fits = (opened.join(rules, "first_item")
@@ -67,8 +74,7 @@ def cross_sell_recommendations(t: Tables, k: int = 3, min_support: float = 0.004
     w = Window.partitionBy("sale_id").orderBy(F.desc("confidence"), F.asc("candidate"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
-            .select("sale_id", F.col("candidate").alias("medicine_id"), "confidence", "rank")
-            .orderBy("sale_id", "rank"))
+            .select("sale_id", F.col("candidate").alias("medicine_id"), "confidence", "rank"))
 
 
 FREQUENT_ITEMSETS_SQL = """

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.functions.measures import local_time
 from shelflife.session import shared_root
 from shelflife.sources.tables import Tables
 
@@ -23,12 +24,8 @@ NUMERIC_FEATURES = ["n_sales", "n_lines", "return_rate", "popularity_index", "en
                     "days_since_last_sale"]
 
 
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def _before(t: Tables, cutoff) -> DataFrame:
-    return t.pharmacy_sale.where(F.col("sale_datetime") < _ts(cutoff))
+    return t.pharmacy_sale.where(F.col("sale_datetime") < local_time(cutoff))
 
 
 def customer_features(t: Tables, cutoff) -> DataFrame:
@@ -55,14 +52,17 @@ def customer_features(t: Tables, cutoff) -> DataFrame:
                      F.max("sale_datetime").alias("last_ts")))
     months = (known.select("customer_id", F.trunc(F.to_date("sale_datetime"), "month").alias("m"))
               .distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months")))
-    per_line = (known.select("sale_id", "customer_id").join(lines, "sale_id")
-                .join(share, "medicine_id", "left")
-                .groupBy("customer_id")
-                .agg(F.count(F.lit(1)).alias("n_lines"),
-                     F.count_if(F.col("is_returned")).alias("returned"),
-                     F.avg("share").alias("popularity_index")))
-    cut_date = F.to_date(_ts(cutoff))
-    last_day = F.to_date(_ts(cutoff) - F.expr("INTERVAL 1 MICROSECOND"))
+    # Lines are summed per customer and medicine first, so a medicine on a tenth of all lines
+    # meets its share as one row per customer.
+    bought = (known.select("sale_id", "customer_id").join(lines, "sale_id")
+              .groupBy("customer_id", "medicine_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_returned")).alias("returned")))
+    shared_lines = F.sum(F.when(F.col("share").isNotNull(), F.col("n")))
+    per_line = (bought.join(share, "medicine_id", "left").groupBy("customer_id")
+                .agg(F.sum("n").alias("n_lines"), F.sum("returned").alias("returned"),
+                     F.try_divide(F.sum(F.col("share") * F.col("n")), shared_lines).alias("popularity_index")))
+    cut_date = F.to_date(local_time(cutoff))
+    last_day = F.to_date(local_time(cutoff) - F.expr("INTERVAL 1 MICROSECOND"))
     span = (F.months_between(F.trunc(last_day, "month"),
                              F.trunc(F.to_date("first_ts"), "month")).cast("int") + 1)
     return (per_sale.join(months, "customer_id").join(per_line, "customer_id", "left")
@@ -110,8 +110,8 @@ FEATURE_COLUMNS = [*NUMERIC_FEATURES, "customer_type_index"]
 
 def repeat_labels(t: Tables, cutoff, horizon_days: int) -> DataFrame:
     """Customers with a sale in [cutoff, cutoff + horizon_days): label 1."""
-    start = _ts(cutoff)
-    end = _ts(cutoff) + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    start = local_time(cutoff)
+    end = local_time(cutoff) + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
     return (t.pharmacy_sale.where((F.col("sale_datetime") >= start) & (F.col("sale_datetime") < end)
                                   & F.col("customer_id").isNotNull())
             .select("customer_id").distinct().withColumn("label", F.lit(1.0)))

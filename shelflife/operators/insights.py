@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.measures import dbl, gross, month_start, pct, ratio
+from shelflife.functions.measures import dbl, gross, month_start, pct, ratio, unset_clock
 from shelflife.operators.stock import monthly_ledger_by_id, stock_on_hand
 from shelflife.sources.tables import Tables
 
@@ -51,9 +51,10 @@ def supplier_price_trend(t: Tables) -> DataFrame:
 
 def customer_cohort_retention(t: Tables) -> DataFrame:
     """Share of each first-purchase-month cohort of identified customers buying in each
-    later month (months_since 0 is the cohort month itself)."""
+    later month (months_since 0 is the cohort month itself). Sales stamped by an unset clock
+    belong to no month and are left out."""
     active = (t.pharmacy_sale.where(F.col("customer_id").isNotNull()
-                                    & F.col("sale_datetime").isNotNull())
+                                    & (F.col("sale_datetime") != unset_clock()))
               .select("customer_id", month_start("sale_datetime").alias("m")).distinct())
     first = active.groupBy("customer_id").agg(F.min("m").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -113,14 +114,14 @@ def dead_stock(t: Tables, as_of, days: int = 90) -> DataFrame:
     """Catalogue rows holding stock at ``as_of`` that sold nothing in the ``days`` before.
 
     Stock on hand is purchases by ``as_of`` minus sales by the end of that day;
-    the last sale date looks at all sales up to the end of ``as_of``
-    (null when the medicine never sold).
+    the last sale date looks at all sales of at least one unit up to the end of ``as_of``
+    (null when the medicine never sold). Returns don't count as sales.
     """
     end = _date(as_of)
     cut = F.date_add(end, 1).cast("timestamp_ntz")
     sales = (t.pharmacy_sale.where(F.col("sale_datetime") < cut)
              .select("sale_id", F.to_date("sale_datetime").alias("d")))
-    last = (t.pharmacy_sale_item.select("sale_id", "medicine_id").join(sales, "sale_id")
+    last = (t.pharmacy_sale_item.where(F.col("sold_quantity") > 0).select("sale_id", "medicine_id").join(sales, "sale_id")
             .groupBy("medicine_id").agg(F.max("d").alias("last_sale_date")))
     rows = (t.medicine.select("medicine_id", "name")
             .join(stock_on_hand(t, as_of), "medicine_id", "left")
@@ -172,7 +173,7 @@ FROM m a LEFT JOIN m b ON a.supplier_id IS NOT DISTINCT FROM b.supplier_id
 
 CUSTOMER_COHORT_RETENTION_SQL = """
 WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', sale_datetime)::date AS m
-           FROM pharmacy_sale WHERE customer_id IS NOT NULL AND sale_datetime IS NOT NULL),
+           FROM pharmacy_sale WHERE customer_id IS NOT NULL AND sale_datetime <> TIMESTAMP '2000-01-01'),
 f AS (SELECT customer_id, min(m) AS cohort_month FROM a GROUP BY 1),
 s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
 SELECT f.cohort_month, date_diff('month', f.cohort_month, a.m)::int AS months_since,
@@ -216,7 +217,7 @@ WITH soh AS (
                        AND s.sale_datetime < DATE '{as_of}' + INTERVAL 1 DAY), 0) AS v,
          (SELECT max(s.sale_datetime::date) FROM pharmacy_sale_item si
           JOIN pharmacy_sale s ON si.sale_id = s.sale_id
-          WHERE si.medicine_id = m.medicine_id
+          WHERE si.medicine_id = m.medicine_id AND si.sold_quantity > 0
             AND s.sale_datetime < DATE '{as_of}' + INTERVAL 1 DAY) AS last_sale_date
   FROM (SELECT DISTINCT medicine_id FROM medicine) m)
 SELECT m.medicine_id, m.name, coalesce(soh.v, 0)::bigint AS stock_on_hand, soh.last_sale_date,

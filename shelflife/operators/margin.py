@@ -167,36 +167,19 @@ def latest_price_asof(purchases: DataFrame, keys: DataFrame) -> DataFrame:
 def median_price_window(purchases: DataFrame, keys: DataFrame, days: int = 365) -> DataFrame:
     """Exact median purchase price per (medicine_id, sale_date) over the ``days`` before.
 
-    Purchases are first counted per (medicine, date, price); each distinct key
-    date joins the counted prices of its medicine inside the band
-    [date - days, date] (an equi-join on medicine with a range condition), and
-    the median is read off the running count of the sorted prices: the middle
-    value, or the mean of the two middle values for an even count.
+    Purchases are first counted per (medicine, date, price). The wanted dates join them as rows
+    without a price, and each row takes the counted median over the ``days`` up to its date; so
+    no date is paired with the purchases it looks back on.
     """
     counted = (purchases.where(F.col("purchase_price").isNotNull())
-               .groupBy("medicine_id", "purchase_date", "purchase_price")
-               .agg(F.count(F.lit(1)).alias("c")))
+               .groupBy("medicine_id", F.col("purchase_date").alias("day"), dbl("purchase_price").alias("price"))
+               .agg(F.count(F.lit(1)).alias("n")))
     wanted = (keys.where(F.col("sale_date").isNotNull() & F.col("medicine_id").isNotNull())
-              .select("medicine_id", "sale_date").distinct())
-    band = (wanted.join(counted, "medicine_id")
-            .where((F.col("purchase_date") <= F.col("sale_date"))
-                   & (F.col("purchase_date") >= F.date_sub("sale_date", days)))
-            .groupBy("medicine_id", "sale_date", "purchase_price")
-            .agg(F.sum("c").alias("c")))
-    key = ["medicine_id", "sale_date"]
-    w = Window.partitionBy(*key).orderBy("purchase_price")
-    ranked = (band.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy(*key))))
-    lo_rank = F.floor((F.col("n") + 1) / 2)
-    hi_rank = F.floor(F.col("n") / 2) + 1
-    first = F.col("upto") - F.col("c") + 1
-
-    def value_at(rank):
-        return F.max(F.when((first <= rank) & (F.col("upto") >= rank), F.col("purchase_price")))
-
-    return (ranked.groupBy(*key)
-            .agg(value_at(lo_rank).alias("lo"), value_at(hi_rank).alias("hi"))
-            .select(*key, ((dbl("lo") + dbl("hi")) / 2).alias("median_price")))
+              .select("medicine_id", F.col("sale_date").alias("day"), F.lit(None).cast("double").alias("price"),
+                      F.lit(1).cast("long").alias("n")).distinct())
+    before = Window.partitionBy("medicine_id").orderBy(F.unix_date("day")).rangeBetween(-days, 0)
+    return (counted.unionByName(wanted).withColumn("median_price", F.percentile("price", 0.5, F.col("n")).over(before))
+            .where(F.col("price").isNull()).select("medicine_id", F.col("day").alias("sale_date"), "median_price"))
 
 
 def cost_fallback_latest(t: Tables) -> DataFrame:
@@ -285,49 +268,6 @@ def margin_with_fallback_cost(t: Tables) -> DataFrame:
 
 
 # Plain SQL: the line-level statements, for cross-checking in DuckDB.
-MEDICINE_MARGIN_SQL = """
-SELECT m.medicine_id, m.name,
-       sum((si.selling_price - coalesce(ps.purchase_price, 0)) * si.sold_quantity)::double
-         AS total_gross_profit,
-       sum(si.sold_quantity)::bigint AS total_units_sold,
-       sum((si.selling_price - coalesce(ps.purchase_price, 0)) * si.sold_quantity)::double
-         / nullif(sum(si.selling_price * si.sold_quantity), 0)::double * 100.0 AS avg_margin_pct
-FROM pharmacy_sale_item si
-LEFT JOIN purchase_stock ps ON si.batch_no = ps.batch_no AND si.medicine_id = ps.medicine_id
-JOIN medicine m ON si.medicine_id = m.medicine_id
-GROUP BY 1, 2
-ORDER BY avg_margin_pct DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST
-"""
-
-_DISCOUNT_IMPACT = """
-WITH med_stats AS (
-  SELECT si.medicine_id, m.name AS raw_name,
-         sum(si.selling_price * si.sold_quantity) AS gross,
-         sum(coalesce(si.discount_amount, 0)) AS disc,
-         sum(si.sold_quantity) AS units,
-         sum((si.selling_price - coalesce(ps.purchase_price, 0)) * si.sold_quantity) AS profit
-  FROM pharmacy_sale_item si
-  LEFT JOIN purchase_stock ps ON si.batch_no = ps.batch_no AND si.medicine_id = ps.medicine_id
-  LEFT JOIN medicine m ON si.medicine_id = m.medicine_id
-  GROUP BY 1, 2)
-SELECT medicine_id, coalesce(raw_name, 'UNKNOWN') AS name, gross::double AS gross_sales_value,
-       disc::double AS total_discount, disc::double / gross::double * 100.0 AS avg_discount_pct,
-       units::bigint AS total_qty_sold, profit::double AS total_profit,
-       profit::double / gross::double * 100.0 AS margin_pct
-FROM med_stats
-WHERE gross > 0
-"""
-
-HIGH_DISCOUNT_IMPACT_SQL = _DISCOUNT_IMPACT + """
-ORDER BY avg_discount_pct DESC NULLS LAST, medicine_id NULLS LAST, name NULLS LAST
-LIMIT {n}
-"""
-
-DISCOUNT_MARGIN_FLAGS_SQL = ("SELECT * FROM (" + _DISCOUNT_IMPACT + """)
-WHERE avg_discount_pct > {min_discount_pct} AND margin_pct < {max_margin_pct}
-ORDER BY avg_discount_pct DESC NULLS LAST, medicine_id NULLS LAST, name NULLS LAST
-""")
-
 _UNMATCHED_WITH_DATES = """
 WITH u AS (
   SELECT si.sale_item_id, si.sale_id, si.medicine_id, si.batch_no, si.sold_quantity,

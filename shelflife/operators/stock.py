@@ -25,7 +25,7 @@ def _date(d) -> Column:
 
 def _midnight_after(d) -> Column:
     """Start of the day after ``d``: sales before it happened on or before ``d``."""
-    day = d.date() if isinstance(d, dt.datetime) else d
+    day = dt.date.fromisoformat(str(d)[:10])
     return F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
 
 
@@ -312,77 +312,6 @@ def stock_valuation(t: Tables, as_of) -> DataFrame:
 
 
 # Plain SQL for cross-checking in DuckDB; braces hold report parameters.
-NEAR_EXPIRY_BATCHES_SQL = """
-SELECT ps.batch_no, ps.medicine_id, coalesce(m.name, 'UNKNOWN') AS medicine_name,
-       ps.expiry_date, ps.purchase_quantity AS purchased_qty,
-       coalesce(sum(si.sold_quantity), 0)::bigint AS sold_qty,
-       (ps.purchase_quantity - coalesce(sum(si.sold_quantity), 0))::bigint AS remaining_qty
-FROM purchase_stock ps
-LEFT JOIN pharmacy_sale_item si ON ps.batch_no = si.batch_no AND ps.medicine_id = si.medicine_id
-LEFT JOIN medicine m ON ps.medicine_id = m.medicine_id
-WHERE ps.expiry_date BETWEEN DATE '{as_of}' AND DATE '{as_of}' + INTERVAL {days} DAY
-GROUP BY ps.batch_no, ps.medicine_id, m.name, ps.expiry_date, ps.purchase_quantity
-HAVING ps.purchase_quantity - coalesce(sum(si.sold_quantity), 0) > 0
-ORDER BY expiry_date, batch_no, medicine_id
-"""
-
-EXPIRY_RISK_SUMMARY_SQL = """
-WITH nb AS (""" + NEAR_EXPIRY_BATCHES_SQL + """),
-c AS (SELECT batch_no, medicine_id, expiry_date, purchase_quantity,
-             sum(purchase_price)::double / count(purchase_price) AS unit_cost
-      FROM purchase_stock
-      WHERE expiry_date BETWEEN DATE '{as_of}' AND DATE '{as_of}' + INTERVAL {days} DAY
-      GROUP BY 1, 2, 3, 4)
-SELECT DATE '{as_of}' AS as_of, count(*) AS batches,
-       coalesce(sum(nb.remaining_qty), 0)::bigint AS remaining_units,
-       coalesce(sum(nb.remaining_qty::double * c.unit_cost), 0) AS remaining_cost
-FROM nb LEFT JOIN c ON c.batch_no = nb.batch_no AND c.medicine_id = nb.medicine_id
-  AND c.expiry_date = nb.expiry_date AND c.purchase_quantity = nb.purchased_qty
-"""
-
-MARKDOWN_CANDIDATES_SQL = """
-WITH nb AS (""" + NEAR_EXPIRY_BATCHES_SQL + """),
-mm AS (SELECT si.medicine_id,
-              sum((si.selling_price - coalesce(ps.purchase_price, 0)) * si.sold_quantity)::double
-                / nullif(sum(si.selling_price * si.sold_quantity), 0)::double * 100.0 AS margin_pct
-       FROM pharmacy_sale_item si
-       LEFT JOIN purchase_stock ps
-         ON si.batch_no = ps.batch_no AND si.medicine_id = ps.medicine_id
-       GROUP BY 1)
-SELECT nb.batch_no, nb.medicine_id, nb.medicine_name, nb.expiry_date, nb.purchased_qty,
-       nb.remaining_qty, mm.margin_pct
-FROM nb LEFT JOIN mm ON mm.medicine_id = nb.medicine_id
-ORDER BY margin_pct DESC NULLS LAST, expiry_date, batch_no, medicine_id, medicine_name,
-         purchased_qty
-LIMIT {n}
-"""
-
-STOCK_MOVEMENT_SQL = """
-WITH pb AS (SELECT medicine_id, sum(purchase_quantity) AS v FROM purchase_stock
-            WHERE purchase_date < DATE '{start}' GROUP BY 1),
-sb AS (SELECT si.medicine_id, sum(si.sold_quantity) AS v
-       FROM pharmacy_sale_item si JOIN pharmacy_sale s ON si.sale_id = s.sale_id
-       WHERE s.sale_datetime < TIMESTAMP '{start}' GROUP BY 1),
-pd AS (SELECT medicine_id, sum(purchase_quantity) AS v FROM purchase_stock
-       WHERE purchase_date >= DATE '{start}' AND purchase_date <= DATE '{end}' GROUP BY 1),
-sd AS (SELECT si.medicine_id, sum(si.sold_quantity) AS v
-       FROM pharmacy_sale_item si JOIN pharmacy_sale s ON si.sale_id = s.sale_id
-       WHERE s.sale_datetime >= TIMESTAMP '{start}' AND s.sale_datetime <= TIMESTAMP '{end}'
-       GROUP BY 1)
-SELECT m.medicine_id, m.name,
-       (coalesce(pb.v, 0) - coalesce(sb.v, 0))::bigint AS opening_stock,
-       coalesce(pd.v, 0)::bigint AS purchases_during_period,
-       coalesce(sd.v, 0)::bigint AS sales_during_period,
-       (coalesce(pb.v, 0) - coalesce(sb.v, 0) + coalesce(pd.v, 0) - coalesce(sd.v, 0))::bigint
-         AS closing_stock
-FROM medicine m
-LEFT JOIN pb ON m.medicine_id = pb.medicine_id
-LEFT JOIN sb ON m.medicine_id = sb.medicine_id
-LEFT JOIN pd ON m.medicine_id = pd.medicine_id
-LEFT JOIN sd ON m.medicine_id = sd.medicine_id
-ORDER BY m.name, m.medicine_id NULLS LAST
-"""
-
 _STOCK_ON_HAND = """
 SELECT m.medicine_id,
        (coalesce((SELECT sum(purchase_quantity) FROM purchase_stock ps

@@ -12,14 +12,14 @@ import datetime as dt
 
 import hashlib
 
-from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.operators import (approx, baskets, checks, customers, insights, margin, planning,
                                  revenue, stock, suppliers, times)
 from shelflife.plans import export, quality, refresh
-from shelflife.session import run_folder, shared_root, table_database
+from shelflife.session import shared_root, table_database
 from shelflife.sources import catalog
 from shelflife.sources.schemas import SCHEMAS
 from shelflife.sources.tables import load_tables, read_table
@@ -43,9 +43,6 @@ BASKET_MIN_SUPPORT = 0.004
 BASKET_MIN_CONFIDENCE = 0.05
 MODEL_SEED = 7
 STREAM_LOW_STOCK = 10
-# Buckets of the managed sale and sale-line tables (co-located on sale_id). Size it so
-# one bucket of the line table is a few hundred megabytes at the production volume.
-INGEST_BUCKETS = 16
 HOURLY_LATENESS = "2 hours"
 
 
@@ -54,6 +51,15 @@ def _data_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _job_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder where every run of ``job`` over the same data finds the last one's state.
+
+    It belongs to the database that holds the job's tables: where a session forgets its tables,
+    the next one starts anew.
+    """
+    return f"{shared_root(spark)}/shelflife/{job}/{table_database(spark)}/{_data_key(path)}"
+
+
 def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table as a file stream under its declared schema.
 
@@ -192,6 +198,14 @@ def supplier_reliability(spark: SparkSession, path: str) -> DataFrame:
     return suppliers.supplier_reliability(load_tables(spark, path))
 
 
+def supplier_lead_time(spark: SparkSession, path: str) -> DataFrame:
+    return suppliers.supplier_lead_time(load_tables(spark, path))
+
+
+def expiry_loss_by_supplier(spark: SparkSession, path: str) -> DataFrame:
+    return suppliers.expiry_loss_by_supplier(load_tables(spark, path), AS_OF)
+
+
 def null_key_checks(spark: SparkSession, path: str) -> DataFrame:
     return checks.null_key_checks(load_tables(spark, path))
 
@@ -312,15 +326,17 @@ def repeat_purchase_model(spark: SparkSession, path: str) -> DataFrame:
 def repeat_purchase_scoring(spark: SparkSession, path: str) -> DataFrame:
     model_path = _model_path(spark, path)
     try:
-        PipelineModel.load(model_path)
-    except Exception:
+        spark.read.text(f"{model_path}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         repeat_purchase_model(spark, path).collect()
     scores = customers.score_repeat_purchase(load_tables(spark, path), SCORE_DATE, model_path)
     return quality.write_fact_table(spark, scores, "repeat_purchase_scores")
 
 
 def ingest_tables(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.ingest_tables(spark, path, buckets=INGEST_BUCKETS)
+    return catalog.ingest_tables(spark, path, bucketed=True)
 
 
 def table_inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -332,13 +348,13 @@ def table_preview(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, path: str) -> DataFrame:
-    out = run_folder(spark, "export_reports")
+    out = _job_folder(spark, "export_reports", path)
     return export.export_reports(spark, load_tables(spark, path), out, AS_OF, PERIOD_START,
                                  PERIOD_END)
 
 
 # Bumped whenever the stored layout or the measures change, so old state is not reused.
-REFRESH_STATE_FORMAT = 1
+REFRESH_STATE_FORMAT = 2
 
 
 def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
@@ -348,7 +364,7 @@ def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    run = run_folder(spark, "stream_monthly_revenue")
+    run = _job_folder(spark, "stream_monthly_revenue", path)
     query = stream_revenue.start_monthly_revenue(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
         f"{run}/table", f"{run}/checkpoint")
@@ -358,7 +374,7 @@ def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
-    run = run_folder(spark, "stream_stock_alerts")
+    run = _job_folder(spark, "stream_stock_alerts", path)
     landing = _landing_table(spark, "stock_alert_moves", run)
     for query in stream_stock.run_stock_pipeline(
             read_stream(spark, path, "stock_move"), AS_OF, landing, f"{run}/table",
@@ -372,7 +388,7 @@ def _landing_table(spark: SparkSession, job: str, run: str) -> str:
 
 
 def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:
-    run = run_folder(spark, "stream_sale_item_ingest")
+    run = _job_folder(spark, "stream_sale_item_ingest", path)
     table = _landing_table(spark, "sale_item_landing", run)
     query = stream_ingest.start_sale_item_landing(
         read_stream(spark, path, "pharmacy_sale_item"), table, f"{run}/checkpoint")
@@ -381,7 +397,7 @@ def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
-    run = run_folder(spark, "stream_stock_move_ingest")
+    run = _job_folder(spark, "stream_stock_move_ingest", path)
     table = _landing_table(spark, "stock_move_landing", run)
     query = stream_ingest.start_stock_move_landing(
         read_stream(spark, path, "stock_move"), table, f"{run}/checkpoint")
@@ -390,7 +406,7 @@ def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
-    run = run_folder(spark, "stream_hourly_sales")
+    run = _job_folder(spark, "stream_hourly_sales", path)
     table = _landing_table(spark, "hourly_sales", run)
     query = stream_revenue.start_hourly_sales(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
@@ -448,22 +464,14 @@ def plain_sql() -> dict[str, str]:
             "{a_pct}", "80.0").replace("{b_pct}", "95.0"),
         "revenue_trend": revenue.REVENUE_TREND_SQL,
         "revenue_seasonality": revenue.REVENUE_SEASONALITY_SQL,
-        "near_expiry_batches": stock.NEAR_EXPIRY_BATCHES_SQL,
-        "expiry_risk_summary": stock.EXPIRY_RISK_SUMMARY_SQL,
-        "markdown_candidates": stock.MARKDOWN_CANDIDATES_SQL.replace("{n}", "100"),
-        "stock_movement": stock.STOCK_MOVEMENT_SQL,
         "low_stock_alerts": stock.LOW_STOCK_ALERTS_SQL,
         "monthly_stock_ledger": stock.MONTHLY_STOCK_LEDGER_SQL,
         "batch_stock_on_hand": stock.BATCH_STOCK_ON_HAND_SQL,
         "expired_stock_writeoff": stock.EXPIRED_STOCK_WRITEOFF_SQL,
         "stock_valuation": stock.STOCK_VALUATION_SQL,
-        "medicine_margin": margin.MEDICINE_MARGIN_SQL,
-        "high_discount_impact": margin.HIGH_DISCOUNT_IMPACT_SQL.replace("{n}", "20"),
-        "discount_margin_flags": margin.DISCOUNT_MARGIN_FLAGS_SQL,
         "cost_fallback_latest": margin.COST_FALLBACK_LATEST_SQL,
         "cost_fallback_median": margin.COST_FALLBACK_MEDIAN_SQL.replace("{days}", "365"),
         "margin_with_fallback_cost": margin.MARGIN_WITH_FALLBACK_COST_SQL,
-        "supplier_performance": suppliers.SUPPLIER_PERFORMANCE_SQL,
         "supplier_concentration": suppliers.SUPPLIER_CONCENTRATION_SQL,
         "supplier_reliability": suppliers.SUPPLIER_RELIABILITY_SQL,
         "null_key_checks": checks.NULL_KEY_CHECKS_SQL,

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.measures import local_time
 from shelflife.operators import checks
 from shelflife.session import table_database
 from shelflife.sources.tables import Tables
@@ -19,10 +20,10 @@ def write_quality_checks(spark: SparkSession, t: Tables, database: str | None =
     """
     db = database or table_database(spark)
     table = f"{db}.data_quality_checks"
-    run_at = spark.range(1).select(F.localtimestamp().alias("run_at")).first()["run_at"]
-    counts = checks.data_quality_counts(t).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+    run_at = local_time(spark.range(1).select(F.localtimestamp().cast("string")).first()[0])
+    counts = checks.data_quality_counts(t).withColumn("run_at", run_at)
     counts.write.mode("append").saveAsTable(table)
-    return (spark.table(table).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
+    return (spark.table(table).where(F.col("run_at") == run_at)
             .select("check_name", "cnt"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -14,6 +15,9 @@ from shelflife.sources.schemas import SCHEMAS
 from shelflife.sources.tables import TABLE_NAMES, Tables, table_path
 
 
+LOG = logging.getLogger(__name__)
+
+
 class SchemaMismatch(ValueError):
     """Raised when a table's files do not carry exactly the declared columns and types."""
 
@@ -33,6 +37,23 @@ def check_schema(name: str, found: StructType) -> None:
 
 # Tables co-bucketed on the key most reports join them by: lines and their sales.
 BUCKET_KEYS = {"pharmacy_sale": "sale_id", "pharmacy_sale_item": "sale_id"}
+# A bucket of sale lines is then a few hundred megabytes.
+BUCKET_ROWS = 8_000_000
+
+
+def check_files(spark: SparkSession, name: str, location: str, fmt: str) -> None:
+    """Fail unless every file of a table has the declared columns and types.
+
+    A table's schema comes from one file, so each is asked for its own; that reads its footer
+    alone, on an executor.
+    """
+    files = spark.read.schema(SCHEMAS[name]).format(fmt).load(location).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.format(fmt).load(f).schema, files)):
+            try:
+                check_schema(name, schema)
+            except SchemaMismatch as exc:
+                raise SchemaMismatch(f"{exc} (in {file})") from exc
 
 
 def ingest_table(spark: SparkSession, path: str, name: str, database: str,
@@ -59,10 +80,12 @@ def ingest_table(spark: SparkSession, path: str, name: str, database: str,
         except Exception as exc:
             raise SchemaMismatch(f"{name}: {exc}") from exc
     else:
-        check_schema(name, spark.read.format(fmt).load(location).schema)
+        check_files(spark, name, location, fmt)
         source = spark.read.schema(SCHEMAS[name]).format(fmt).load(location)
-    writer = source.write.mode("overwrite")
-    if buckets and name in BUCKET_KEYS:
+    bucketed = buckets and name in BUCKET_KEYS
+    # Rows meet in their bucket first, so that each bucket is one file.
+    writer = (source.repartition(buckets, BUCKET_KEYS[name]) if bucketed else source).write.mode("overwrite")
+    if bucketed:
         writer = writer.bucketBy(buckets, BUCKET_KEYS[name]).sortBy(BUCKET_KEYS[name])
     writer.saveAsTable(f"{database}.{name}")
     written = spark.table(f"{database}.{name}")
@@ -71,11 +94,12 @@ def ingest_table(spark: SparkSession, path: str, name: str, database: str,
 
 def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
                   fmt: str = "parquet", parallel: int = 3,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, bucketed: bool = False) -> DataFrame:
     """Load the six raw tables into managed tables, skipping any whose schema differs.
 
-    A mismatched table is reported by omission (nothing is written for it);
-    the others still load. Reruns replace the tables. Returns one row per
+    Nothing is written for a mismatched table and the reason is logged; its earlier managed
+    table stays as it was. The others still load. Reruns replace the tables. With ``bucketed``,
+    the number of buckets follows the number of sale lines. Returns one row per
     loaded table: table_name, row_count, column_count.
     """
     db = database or table_database(spark)
@@ -83,9 +107,13 @@ def ingest_tables(spark: SparkSession, path: str, database: str | None = None,
     def load(name):
         try:
             return ingest_table(spark, path, name, db, fmt, buckets)
-        except SchemaMismatch:
+        except SchemaMismatch as exc:
+            LOG.warning("not loaded, any earlier table is unchanged: %s", exc)
             return None
 
+    if bucketed and buckets is None:
+        buckets = spark.read.format(fmt).load(table_path(path, "pharmacy_sale_item", fmt)).count() // BUCKET_ROWS + 1
+
     # Tables load independently; they are submitted together as concurrent jobs.
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         loaded = [row for row in pool.map(load, TABLE_NAMES) if row is not None]

@@ -56,16 +56,21 @@ def read_monthly_revenue(spark, table: str) -> DataFrame:
 
 
 def hourly_sales(lines: DataFrame, t: Tables, lateness: str = "2 hours") -> DataFrame:
-    """Hourly units and gross by sale time; each hour closes once the watermark passes it."""
+    """Hourly units and gross by sale time; each hour closes once the watermark passes it.
+
+    Hours are those of the clock that stamped the sale. Windows are cut in UTC, so the clock's
+    time is read as if it were UTC, whatever zone the session has.
+    """
+    zone = F.lit(t.pharmacy_sale.sparkSession.conf.get("spark.sql.session.timeZone"))
     sales = t.pharmacy_sale.where(F.col("sale_datetime").isNotNull()).select(
-        "sale_id", F.col("sale_datetime").cast("timestamp").alias("sold_at"))
+        "sale_id", F.from_utc_timestamp(F.col("sale_datetime").cast("timestamp"), zone).alias("sold_at"))
     joined = lines.select("sale_id", "sold_quantity", gross().alias("gross")).join(sales, "sale_id")
     agg = (joined.withWatermark("sold_at", lateness)
            .groupBy(F.window("sold_at", "1 hour").alias("w"))
            .agg(F.sum("sold_quantity").alias("units"), F.sum("gross").alias("g"),
                 F.count(F.lit(1)).alias("n")))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
+    return agg.select(F.to_utc_timestamp("w.start", zone).cast("timestamp_ntz").alias("hour_start"),
+                      F.to_utc_timestamp("w.end", zone).cast("timestamp_ntz").alias("hour_end"),
                       F.col("units").cast("bigint").alias("units_sold"),
                       dbl("g").alias("gross_sales"), F.col("n").alias("line_count"))
 
