@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from shelflife.llm.storage import staged
 
 EXAMPLES = 8_000
-NEIGHBOURS = 9
+NEIGHBOURS = 15
+OTHER_WORDS = ""
+DENSITY = 12
 BLOCK = 64
 LEAST_Z = 5.0
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def word_terms(word: str) -> list[str]:
-    """The terms of a word: itself and its beginnings of three to five letters, which stand for its stem."""
-    return [word, *{f"{word[:n]}-" for n in (3, 4, 5) if len(word) >= n}]
+    """The terms of a word: its beginnings of three to eight letters, since any may be its stem."""
+    return [word[:n] for n in range(3, min(len(word), 8) + 1)]
 
 
 class ExampleIndex:
@@ -31,31 +33,38 @@ class ExampleIndex:
     def __init__(self, ids: np.ndarray, labels: np.ndarray, counts: list[dict[str, int]], terms: list[str], frequencies: np.ndarray):
         self.terms = {t: i for i, t in enumerate(terms)}
         self.idf = np.log(len(ids) / np.maximum(frequencies, 1)) + 1 if len(ids) else np.ones(len(terms))
+        self.terms[OTHER_WORDS] = len(terms)
         vectors = [self.vector(c) for c in counts]
-        silent = np.array([not len(v[0]) for v in vectors], bool)
+        silent = np.array([len(v[0]) < 2 for v in vectors], bool)
         self.silent_share = float((labels[silent].sum() + labels.mean()) / (silent.sum() + 1)) if len(ids) else 0.0
         # Examples with the same main term share blocks, so few blocks can hold near ones.
         able = [i for i in np.flatnonzero(~silent)]
         able.sort(key=lambda i: (vectors[i][0][vectors[i][1].argmax()], ids[i]))
         self.ids, self.labels = ids[able], labels[able].astype(float)
-        self.weights = np.zeros((len(terms), -(-len(able) // BLOCK) * BLOCK), np.float32)
+        self.weights = np.zeros((len(self.terms), -(-len(able) // BLOCK) * BLOCK), np.float32)
         for at, i in enumerate(able):
             self.weights[vectors[i][0], at] = vectors[i][1]
-        self.most = self.weights.reshape(len(terms), -1, BLOCK).max(axis=2)
+        self.most = self.weights.reshape(len(self.terms), -1, BLOCK).max(axis=2)
         self.known: dict[str, tuple[int, ...]] = {}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length 1 together."""
+        """Term numbers and weights, of length 1 together.
+
+        A term weighs its share of the text's words times its rarity. All words together are one
+        more term of fixed weight, so a few hits in a long text stay near texts without any.
+        """
         place = np.fromiter((self.terms[t] for t in counts), np.int64, len(counts))
-        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[place]
+        share = np.fromiter(counts.values(), float, len(counts)) / max(1, counts.get(OTHER_WORDS, 1))
+        weight = share * np.append(self.idf * DENSITY, 1)[place]
         return place, weight / (np.linalg.norm(weight) or 1)
 
     def counts(self, text: str) -> dict[str, int]:
-        """How often the text has each term of the index."""
-        out: Counter = Counter()
+        """How often the text has each term of the index, and its number of words."""
+        words = Counter(_WORD.findall(text.lower()))
+        out = Counter({OTHER_WORDS: words.total()})
         if len(self.known) > 300_000:
             self.known = {}
-        for word, n in Counter(_WORD.findall(text.lower())).items():
+        for word, n in words.items():
             terms = self.known.get(word)
             if terms is None:
                 terms = self.known[word] = tuple(t for t in word_terms(word) if t in self.terms)
@@ -85,18 +94,17 @@ class ExampleIndex:
     def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the examples that speak for it.
 
-        Neighbours vote with the squares of their cosines, next to one silent vote of small
-        weight. A text without any term of the index gets the share of toxic examples among
+        Neighbours vote by closeness: the weight falls with one less the cosine. A text without any term of the index gets the share of toxic examples among
         those that have none either.
         """
         counts = self.counts(text)
-        if not counts or not len(self.ids):
+        if len(counts) < 2 or not len(self.ids):
             return self.silent_share, []
         places, cosines = self.nearest(*self.vector(counts), k)
         if not len(places):
             return self.silent_share, []
-        votes = cosines ** 2
-        score = (votes @ self.labels[places] + 0.05 * self.silent_share) / (votes.sum() + 0.05)
+        votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
+        score = votes @ self.labels[places] / votes.sum()
         return float(min(1.0, max(0.0, score))), [int(i) for i in self.ids[places[self.labels[places] > 0]]]
 
 
@@ -110,7 +118,8 @@ def example_index(examples: DataFrame) -> ExampleIndex:
         for rows in batches:
             for label, text in zip(rows["label"], rows["text"]):
                 found = {t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)}
-                yield pd.DataFrame({"term": list(found), "toxic": int(label)})
+                if found:
+                    yield pd.DataFrame({"term": list(found), "toxic": int(label)})
 
     rows = staged(examples.where("text is not null and label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
                   .dropDuplicates(["text"]), "toxicity_examples")
