@@ -38,8 +38,9 @@ class ExampleIndex:
         silent = np.array([len(v[0]) < 2 for v in vectors], bool)
         self.silent_share = float((labels[silent].sum() + labels.mean()) / (silent.sum() + 1)) if len(ids) else 0.0
         # Examples with the same main term share blocks, so few blocks can hold near ones.
-        able = [i for i in np.flatnonzero(~silent)]
-        able.sort(key=lambda i: (vectors[i][0][vectors[i][1].argmax()], ids[i]))
+        # The first term of a vector stands for all words; its weight orders examples of one stem.
+        able = list(np.flatnonzero(~silent))
+        able.sort(key=lambda i: (vectors[i][0][1 + vectors[i][1][1:].argmax()], vectors[i][1][0], ids[i]))
         self.ids, self.labels = ids[able], labels[able].astype(float)
         self.weights = np.zeros((len(self.terms), -(-len(able) // BLOCK) * BLOCK), np.float32)
         for at, i in enumerate(able):
@@ -94,8 +95,8 @@ class ExampleIndex:
     def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the examples that speak for it.
 
-        Neighbours vote by closeness: the weight falls with one less the cosine. A text without any term of the index gets the share of toxic examples among
-        those that have none either.
+        Neighbours vote by closeness: the weight falls with one less the cosine. A text without
+        any term of the index gets the share of toxic examples among those that have none either.
         """
         counts = self.counts(text)
         if len(counts) < 2 or not len(self.ids):
