@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -24,6 +25,21 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) if b in prints else chr(next(free)) for b in range(256)}
 
 
+class _Words(dict):
+    """Number of each word; a word asked for the first time is encoded, and its ids are kept."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.ids.extend(self.encode(word))
+        self.ends.append(len(self.ids))
+        self[word] = place = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary file of the tokenizers library, exactly as the library does.
 
@@ -42,6 +58,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.largest_id = max(self.tokenizer.get_vocab().values())
         self.spaced = self._encoded(" a") != self._encoded("a")
         self.characters = _byte_characters()
         self.limit = limit
@@ -51,10 +68,8 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}
+        self.words = _Words(self._word)
         self.parts: dict[str, list[int]] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
 
     def _part(self, part: str, letters: bool) -> list[int]:
         ids = self.parts.get(part)
@@ -101,18 +116,12 @@ class WordEncoder:
             self._forget()
         cut = list(map(self._cut, texts))
         words = [w for part in cut for w in part]
-        known = self.words
-        new = set(words).difference(known)
-        if new:
-            ids = list(map(self._word, new))
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
-        place = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        start = self.ends[place]
-        size = self.ends[place + 1] - start
+        place = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        ids, bounds = np.array(self.words.ids, np.uint32), np.array(self.words.ends, np.int64)
+        start = bounds[place]
+        size = bounds[place + 1] - start
         ends = np.concatenate([[0], np.cumsum(size)])
-        flat = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        flat = ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
         return flat, np.diff(ends[np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))])])
 
 

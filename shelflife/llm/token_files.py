@@ -53,23 +53,23 @@ def text_batches(texts: list[str], most: int = TEXT_BATCH) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
-def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """(doc_id, ids) per row of ``docs``: the ids of its whole text, then ``end_id``, as unsigned 32-bit integers."""
+def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = 0, width: int = 4) -> DataFrame:
+    """(doc_id, ids) per row of ``docs``: the ids of its whole text, then ``end_id``, as unsigned integers of ``width`` bytes."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             texts = rows["text"].to_pylist()
             for part in text_batches(texts):
                 ids, sizes = encoder(tokenizer_file).encode(texts[part])
-                raw = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4").tobytes()
-                yield pa.record_batch({"doc_id": rows["doc_id"][part], "ids": _cut(raw, sizes + 1)})
+                raw = np.insert(ids, np.cumsum(sizes), end_id).astype(f"<u{width}").tobytes()
+                yield pa.record_batch({"doc_id": rows["doc_id"][part], "ids": _cut(raw, (sizes + 1) * width)})
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(encode, "doc_id long, ids binary"))
 
 
 def _cut(raw: bytes, sizes: np.ndarray) -> pa.Array:
-    """Runs of ``sizes`` ids each as values of a binary column."""
-    ends = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+    """Runs of ``sizes`` bytes each as values of a binary column."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(raw)])
 
 
@@ -156,13 +156,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     table gives files without blocks.
     """
     spark = docs.sparkSession
-    tokens = staged(token_ids(docs, tokenizer_file, end_id), "token_ids")
+    width = 2 if max(end_id, encoder(tokenizer_file).largest_id) < 1 << 16 else 4
+    tokens = staged(token_ids(docs, tokenizer_file, end_id, width), "token_ids")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, np.int64)
         for rows in batches:
             for ids in rows["ids"]:
-                new = np.bincount(np.frombuffer(ids, "<u4"))
+                new = np.bincount(np.frombuffer(ids, f"<u{width}"))
                 if len(new) > len(total):
                     total = np.pad(total, (0, len(new) - len(total)))
                 total[: len(new)] += new
@@ -184,17 +185,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         block = start = size = 0
 
         def closed() -> pa.RecordBatch:
-            raw = b"".join(held)
-            lanes, stream, points = coder.encode(np.frombuffer(raw, "<u4"))
+            ids = np.frombuffer(b"".join(held), f"<u{width}").astype("<u4")
+            lanes, stream, points = coder.encode(ids)
             row = {"part": part, "block": block, "start": start, "n_tokens": size, "lanes": lanes, "doc_ids": docs,
-                   "doc_sizes": [len(x) // 4 for x in held], "stream": stream, "points": points, "checksum": zlib.crc32(raw)}
+                   "doc_sizes": [len(x) // width for x in held], "stream": stream, "points": points, "checksum": zlib.crc32(ids)}
             return pa.RecordBatch.from_pylist([row], BLOCK_TYPE)
 
         for rows in batches:
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), rows["ids"].to_pylist()):
                 docs.append(doc_id)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= BLOCK_TOKENS:
                     yield closed()
                     block, start, size, docs, held = block + 1, start + size, 0, [], []
@@ -227,7 +228,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 sizes = row["doc_sizes"].values.to_numpy()
                 starts = row["start"].as_py() + np.cumsum(sizes) - sizes
                 yield pa.record_batch({"part": pa.array(np.full(len(sizes), row["part"].as_py(), np.int64)), "doc_id": row["doc_ids"].values,
-                                       "start": pa.array(starts), "n_tokens": pa.array(sizes), "ids": _cut(raw, sizes)})
+                                       "start": pa.array(starts), "n_tokens": pa.array(sizes), "ids": _cut(raw, sizes * 4)})
 
     totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).toPandas().sort_values("part")
     totals["before"] = totals["n"].cumsum() - totals["n"]
