@@ -51,7 +51,7 @@ class WordEncoder:
     ``limit`` bounds the words remembered.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -69,16 +69,17 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.words = _Words(self._word)
-        self.parts: dict[str, list[int]] = {}
+        self.signs: dict[str, list[int]] = {}
 
-    def _part(self, part: str, letters: bool) -> list[int]:
-        ids = self.parts.get(part)
+    def _letters(self, letters: str, space: str) -> array:
+        """Ids of a run of letters, kept as those of the word that holds nothing else."""
+        place = self.words[(letters if space else "\n" + letters) if self.spaced else letters.lower()]
+        return self.words.ids[self.words.ends[place]: self.words.ends[place + 1]]
+
+    def _signs(self, signs: str) -> list[int]:
+        ids = self.signs.get(signs)
         if ids is None:
-            if letters:
-                ids = [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
-            else:
-                ids = self._encoded(part)
-            self.parts[part] = ids
+            ids = self.signs[signs] = self._encoded(signs)
         return ids
 
     def _word(self, word: str) -> list[int]:
@@ -86,17 +87,15 @@ class WordEncoder:
         if self.spaced:
             space, word = ("", word[1:]) if word[0] == "\n" else (" ", word)
         else:
-            space, word = "", word.lower() if word.isascii() else word
-        if found := _WORD.fullmatch(word):
-            letters, signs = found.groups()
-            ids = self._part(space + (letters if self.spaced else letters.lower()), True)
-            return ids + self._part(signs, False) if signs else ids
-        if not _PLAIN.fullmatch(word):
+            space = ""
+        found = _WORD.fullmatch(word)
+        if found and not found[2] and (self.spaced or word == word.lower()):
+            return [t.id for t in self.model.tokenize((space + word).encode().decode("latin-1").translate(self.characters))]
+        if not found and not _PLAIN.fullmatch(word):
             return self._encoded(space + word)
         ids = []
         for part in _PARTS.findall(word):
-            letters = part[0].isalpha()
-            ids += self._part(space + (part if self.spaced else part.lower()), letters)
+            ids.extend(self._letters(part, space) if part[0].isalpha() else self._signs(space + part))
             space = ""
         return ids
 
