@@ -364,7 +364,7 @@ def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "stream_monthly_revenue", path)
+    run = _job_folder(spark, "monthly_revenue_sums", path)
     query = stream_revenue.start_monthly_revenue(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
         f"{run}/table", f"{run}/checkpoint")
@@ -406,13 +406,12 @@ def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "stream_hourly_sales", path)
-    table = _landing_table(spark, "hourly_sales", run)
+    run = _job_folder(spark, "hourly_sales_sums", path)
     query = stream_revenue.start_hourly_sales(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
-        table, f"{run}/checkpoint", HOURLY_LATENESS)
+        f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.table(table).orderBy("hour_start")
+    return stream_revenue.read_hourly_sales(spark, f"{run}/table", HOURLY_LATENESS).orderBy("hour_start")
 
 
 def stock_turnover(spark: SparkSession, path: str) -> DataFrame:

@@ -21,20 +21,28 @@ def append_changes(batch: DataFrame, batch_id: int, table: str) -> None:
     batch.withColumn(VERSION, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
 
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Every appended row with its batch id (none before the first batch)."""
+    schema = f"{schema}, {VERSION} bigint"
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_current(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per key (empty with ``schema`` before the first batch).
 
     The newest row is picked with a grouped ``max_by``, a partial aggregate, so
     no key's history is collected whole.
     """
-    empty = spark.createDataFrame([], schema)
-    try:
-        log = spark.read.schema(f"{schema}, {VERSION} bigint").parquet(table)
-    except AnalysisException:
-        return empty
-    values = [c for c in empty.columns if c not in keys]
+    log = read_log(spark, table, schema)
+    columns = [c for c in log.columns if c != VERSION]
+    values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*empty.columns)
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], schema: str, target: str) -> None:

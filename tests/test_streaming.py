@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal as D
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shelflife.sources.tables import load_tables
 from shelflife.streaming import ingest, revenue as srev, stock as sstock
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
+from tests.fixtures import hand_tables
 
 PARTS = 4
 
@@ -123,18 +125,47 @@ def test_stock_move_landing_keeps_first_arrival(spark, scratch_dir):
     assert_same_rows(got.collect(), first.collect())
 
 
-def test_hourly_sales_closes_hours_after_lateness(spark, scratch_dir):
+def test_hourly_sales_closes_hours_and_counts_late_lines(spark, scratch_dir):
+    """Made-up sales in two drops; the second brings a line for an hour closed by the first."""
+    def at(text):
+        return dt.datetime.fromisoformat(text)
+
+    def line(number, sale, units):
+        return (number, sale, 1, "X", units, D("10.50"), None, False, at("2024-02-01 00:05:00"))
+
+    t = hand_tables(spark, pharmacy_sale=[
+        (1, at("2024-02-01 09:00:00"), "Retail", "Cash", 501), (2, at("2024-02-01 09:59:59.999"), "Retail", "Cash", 501),
+        (3, at("2024-02-01 12:10:00"), "Retail", "Cash", 501), (4, None, "Retail", "Cash", 501)])
+    landing, table, ck = (os.path.join(scratch_dir, name) for name in ("landing", "table", "ck"))
+    for drop, lines in enumerate([[line(1, 1, 2), line(2, 2, None), line(3, 3, 1), line(4, 4, 9)],
+                                  [line(5, 2, 3), line(6, 3, 4), line(7, 99, 9)]]):
+        spark.createDataFrame(lines, SCHEMAS["pharmacy_sale_item"]).coalesce(1).write.parquet(f"{landing}/drop-{drop}")
+        srev.start_hourly_sales(_stream(spark, "pharmacy_sale_item", landing), t, table, ck).awaitTermination()
+    assert sorted(map(tuple, srev.read_hourly_sales(spark, table).collect())) == [
+        (at("2024-02-01 09:00:00"), at("2024-02-01 10:00:00"), True, 2, 21.0, 2, 3, 31.5, 1),
+        (at("2024-02-01 12:00:00"), at("2024-02-01 13:00:00"), False, 5, 52.5, 2, None, None, 0)]
+
+
+def test_hourly_sales_add_up_to_all_lines_in_any_zone(spark, scratch_dir):
     t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
-    _, drops, landing = _feed(spark, "pharmacy_sale_item", "loaded_at", scratch_dir)
-    out, ck = _landing_db(spark, scratch_dir, "hourly_case"), os.path.join(scratch_dir, "ck")
+    lines, drops, landing = _feed(spark, "pharmacy_sale_item", "loaded_at", scratch_dir)
     _release(drops, landing, PARTS)
-    srev.start_hourly_sales(_stream(spark, "pharmacy_sale_item", landing), t, out, ck) \
-        .awaitTermination()
-    got = spark.table(out)
-    assert got.count() > 0
-    assert got.groupBy("hour_start").count().where("count > 1").count() == 0
-    assert got.where(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) \
-        .count() == 0
+    table, zone = os.path.join(scratch_dir, "table"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        srev.start_hourly_sales(_stream(spark, "pharmacy_sale_item", landing), t, table,
+                                os.path.join(scratch_dir, "ck")).awaitTermination()
+        got = srev.read_hourly_sales(spark, table).select(
+            F.date_format("hour_start", "yyyy-MM-dd HH:mm"), F.col("line_count") + F.col("late_lines"),
+            F.coalesce("units_sold", F.lit(0)) + F.coalesce("late_units", F.lit(0))).collect()
+        late = srev.read_hourly_sales(spark, table).agg(F.sum("late_lines")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    sold = lines.join(t.pharmacy_sale.where("sale_datetime is not null"), "sale_id")
+    want = sold.groupBy(F.date_format("sale_datetime", "yyyy-MM-dd HH:00")).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("sold_quantity"), F.lit(0)))
+    assert_same_rows(got, want.collect())
+    assert late > 0
 
 
 def test_change_log_compaction_keeps_current_rows(spark, scratch_dir):
@@ -152,7 +183,6 @@ def test_change_log_compaction_keeps_current_rows(spark, scratch_dir):
 
 def test_read_stream_takes_a_table_file_or_folder(spark, scratch_dir):
     from shelflife.plans.jobs import read_stream
-    from tests.fixtures import hand_tables
     t = hand_tables(spark)
     folder = os.path.join(scratch_dir, "tables")
     t.stock_move.write.parquet(os.path.join(folder, "stock_move.parquet"))
