@@ -88,6 +88,9 @@ class WordEncoder:
             space, word = ("", word[1:]) if word[0] == "\n" else (" ", word)
         else:
             space = ""
+        if word.isascii() and word.isalpha() and (self.spaced or word.islower()):
+            # Such letters stand for their own bytes.
+            return [t.id for t in self.model.tokenize(self.characters[32] + word if space else word)]
         found = _WORD.fullmatch(word)
         if found and not found[2] and (self.spaced or word == word.lower()):
             return [t.id for t in self.model.tokenize((space + word).encode().decode("latin-1").translate(self.characters))]
