@@ -83,10 +83,13 @@ ID_COLUMNS = {
 def _key_stats(name: str, df: DataFrame, id_col: str) -> DataFrame:
     """Null, repeated and copied ids of one table from a single scan.
 
-    Rows are first counted per distinct full row (exact copies fold together),
-    then per id; both statistics come from that one aggregate.
+    Rows are first counted per id and content (exact copies fold together), then per id; both
+    statistics come from that one aggregate. Two 64-bit hashes stand for a row's content, so
+    long texts are not shuffled. They skip nulls, so which columns are null is hashed too.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    cells = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    content = [F.xxhash64(F.lit(seed), *cells).alias(f"content_{seed}") for seed in (1, 2)]
+    rows = df.groupBy(id_col, *content).agg(F.count(F.lit(1)).alias("n"))
     per_id = rows.groupBy(id_col).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies"))
     has_id = F.col(id_col).isNotNull()
     stats = per_id.agg(
