@@ -46,16 +46,19 @@ def start_stock_move_landing(moves: DataFrame, table: str, checkpoint: str,
         # A partition is one move id's copies within one micro-batch: a few rows.
         first = Window.partitionBy("move_id").orderBy("received_at")
         earliest = (batch.withColumn("_r", F.row_number().over(first))
-                    .where(F.col("_r") == 1).drop("_r"))
-        bounds = earliest.agg(F.min("move_id").alias("lo"), F.max("move_id").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        # Ids rise with time and copies arrive within days, so only landed rows in the
-        # batch's id range can clash; the range filter lets Parquet skip older row groups.
-        landed = _landed_ids(batch.sparkSession, table).where(
-            F.col("move_id").between(bounds["lo"], bounds["hi"]))
-        fresh = earliest.join(landed, "move_id", "left_anti")
-        fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").saveAsTable(table)
+                    .where(F.col("_r") == 1).drop("_r")).persist()
+        try:
+            bounds = earliest.agg(F.min("move_id").alias("lo"), F.max("move_id").alias("hi")).first()
+            if bounds["lo"] is None:
+                return
+            # Ids rise with time and copies arrive within days, so only landed rows in the
+            # batch's id range can clash; the range filter lets Parquet skip older row groups.
+            landed = _landed_ids(batch.sparkSession, table).where(
+                F.col("move_id").between(bounds["lo"], bounds["hi"]))
+            fresh = earliest.join(landed, "move_id", "left_anti")
+            fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").saveAsTable(table)
+        finally:
+            earliest.unpersist()
 
     writer = moves.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
