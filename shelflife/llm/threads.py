@@ -9,6 +9,7 @@ from shelflife.llm.storage import checkpointed
 
 SLICES = 1024
 _MARKS = r"^(?:[ \t]{0,3}>)+"
+_SENTENCE_END = r"(?<=[.!?…]) |(?<=[。！？])"
 
 
 def normalised(text: Column) -> Column:
@@ -22,6 +23,15 @@ def _body(lines: Column, least: int, most: int | None = None) -> Column:
     return F.array_join(F.transform(kept, lambda x: F.concat(F.repeat(F.lit(">"), x["level"] - least), F.lit(" "), x["line"])), "\n")
 
 
+def _with_lines(messages: DataFrame) -> DataFrame:
+    """Add ``quote_lines``, the text's lines (level, line), without those that say who wrote a quote."""
+    line = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
+    marks = lambda x: F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))
+    lines = F.transform(line, lambda x: F.struct(marks(x).alias("level"), F.trim(F.regexp_replace(x, _MARKS, "")).alias("line")))
+    introduces = lambda x, i: (x["level"] == 0) & x["line"].endswith(":") & (F.coalesce(F.try_element_at("quote_lines", i + 2)["level"], F.lit(0)) > 0)
+    return messages.withColumn("quote_lines", lines).withColumn("quote_lines", F.filter("quote_lines", lambda x, i: ~introduces(x, i)))
+
+
 def parsed_quotes(messages: DataFrame) -> DataFrame:
     """Add ``body`` (the text without quotes) and ``links``, the hashes to find originals by.
 
@@ -30,11 +40,7 @@ def parsed_quotes(messages: DataFrame) -> DataFrame:
     0 for a whole message with its own quotes, 1 for its own words alone, 2 for its first line.
     ``says`` holds the message's own hashes and ``quotes`` those of the passage it quotes.
     """
-    line = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
-    marks = lambda x: F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))
-    lines = F.transform(line, lambda x: F.struct(marks(x).alias("level"), F.trim(F.regexp_replace(x, _MARKS, "")).alias("line")))
-    introduces = lambda x, i: (x["level"] == 0) & x["line"].endswith(":") & (F.coalesce(F.try_element_at("quote_lines", i + 2)["level"], F.lit(0)) > 0)
-    out = messages.withColumn("quote_lines", lines).withColumn("quote_lines", F.filter("quote_lines", lambda x, i: ~introduces(x, i)))
+    out = _with_lines(messages)
     first = lambda level: F.try_element_at(F.filter("quote_lines", lambda x: (x["level"] == level) & (x["line"] != "")), F.lit(1))["line"]
 
     def hashes(level: int) -> Column:
@@ -48,26 +54,61 @@ def parsed_quotes(messages: DataFrame) -> DataFrame:
             .withColumn("body", F.trim(F.regexp_replace(own, r"^\s+|\s+$", ""))).drop("quote_lines"))
 
 
-def quoted_originals(parsed: DataFrame) -> DataFrame:
-    """(message_id, parent_id): for each quoting message, the latest earlier one that it quotes.
+def passages(messages: DataFrame) -> DataFrame:
+    """(message_id, sent, level, passage, size): every paragraph, line and sentence of each text.
 
-    The surest kind of link that finds one decides. Messages that share a passage are split by
-    time into 1024 slices; each slice looks back in itself first, then at the last match of the
-    slices before. So a passage that a third of all messages share is no single task.
+    ``level`` counts the quote marks before it, ``passage`` is its hash and ``size`` its length.
     """
-    said = parsed.select("message_id", "sent", F.explode("says").alias("link"), F.lit(True).alias("original"))
-    asked = parsed.select("message_id", "sent", F.explode("quotes").alias("link"), F.lit(False).alias("original"))
-    wanted = said.unionByName(asked).select("message_id", "sent", "link.*", "original").where("passage is not null")
-    span = parsed.agg(F.min("sent").alias("first"), F.max("sent").alias("last")).first()
-    width = ((span["last"] or 0) - (span["first"] or 0)) // SLICES + 1
-    wanted = wanted.withColumn("slice", F.floor((F.col("sent") - F.lit(span["first"] or 0)) / width))
+    lines = _with_lines(messages).withColumn("quote_lines", F.transform("quote_lines", lambda x: F.struct(x["level"], normalised(x["line"]).alias("line"))))
+    above = lambda i: F.try_element_at("quote_lines", F.when(i > 0, i))
+    goes_on = lambda x, i: F.coalesce((above(i)["level"] == x["level"]) & (above(i)["line"] != ""), F.lit(False))
+    # No line holds a line break, so an empty line can part the paragraphs; each begins with its level.
+    marked = F.transform("quote_lines", lambda x, i: F.when(x["line"] == "", "").when(goes_on(x, i), F.concat(F.lit("\n"), x["line"]))
+                         .otherwise(F.concat(F.lit("\n\n"), x["level"], F.lit("\n"), x["line"])))
+    paragraphs = (lines.select("message_id", "sent", F.explode(F.split(F.array_join(marked, ""), "\n\n")).alias("part")).where("part <> ''")
+                  .select("message_id", "sent", F.substring_index("part", "\n", 1).cast("int").alias("level"), F.regexp_replace("part", r"^\d+\n", "").alias("part")))
+    whole = F.translate("part", "\n", " ")
+    parts = F.array_distinct(F.concat(F.array(whole), F.split("part", "\n"), F.split(whole, _SENTENCE_END)))
+    return (paragraphs.select("message_id", "sent", "level", F.explode(parts).alias("part")).where("part <> ''")
+            .select("message_id", "sent", "level", F.xxhash64("part").alias("passage"), F.length("part").alias("size")))
+
+
+def _latest_originals(said: DataFrame, asked: DataFrame, first: int, last: int) -> DataFrame:
+    """(message_id, parent_id): the latest earlier row of ``said`` with a passage of ``asked``, by the smallest ``kind`` that finds one.
+
+    Messages that share a passage are split by time into 1024 slices; each slice looks back in
+    itself first, then at the last match of the slices before. So a passage that a third of all
+    messages share is no single task.
+    """
+    wanted = said.withColumn("original", F.lit(True)).unionByName(asked.withColumn("original", F.lit(False)))
+    wanted = wanted.withColumn("slice", F.floor((F.col("sent") - F.lit(first)) / ((last - first) // SLICES + 1)))
     found = F.when(F.col("original"), F.struct("sent", "message_id"))
     earlier = Window.partitionBy("passage", "slice").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("passage").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = wanted.groupBy("passage", "slice").agg(F.max(found).alias("newest")).select("passage", "slice", F.max("newest").over(before).alias("carried"))
     matched = (wanted.withColumn("own", F.max(found).over(earlier)).where(~F.col("original")).join(slices, ["passage", "slice"])
-               .select("message_id", "kind", F.coalesce("own", "carried")["message_id"].alias("parent_id")).where("parent_id is not null"))
-    return matched.groupBy("message_id").agg(F.min_by("parent_id", "kind").alias("parent_id"))
+               .select("message_id", (-F.col("kind")).alias("surety"), F.coalesce("own", "carried").alias("parent")).where("parent is not null"))
+    return matched.groupBy("message_id").agg(F.max(F.struct("surety", "parent"))["parent"]["message_id"].alias("parent_id"))
+
+
+def quoted_originals(parsed: DataFrame) -> DataFrame:
+    """(message_id, parent_id): for each quoting message, the latest earlier one that it quotes.
+
+    The surest kind of link that finds one decides. Where none does, since the quote is trimmed
+    or the quoted message is missing, any paragraph, line or sentence of the quote can find its
+    original: those with the fewest quote marks first, and of these the longest.
+    """
+    span = parsed.agg(F.min("sent").alias("first"), F.max("sent").alias("last")).first()
+    first, last = span["first"] or 0, span["last"] or 0
+    links = lambda column: parsed.select("message_id", "sent", F.explode(column).alias("link")).select("message_id", "sent", "link.*").where("passage is not null")
+    found = checkpointed(_latest_originals(links("says"), links("quotes"), first, last))
+    open_quotes = parsed.where(F.exists("quotes", lambda x: x["passage"].isNotNull())).join(found, "message_id", "left_anti")
+    if not open_quotes.limit(1).count():
+        return found
+    kind = (F.col("level") * F.lit(1 << 32) - F.col("size")).alias("kind")
+    said = passages(parsed).where("level = 0").select("message_id", "sent", "passage", kind)
+    asked = passages(open_quotes).where("level > 0").select("message_id", "sent", "passage", kind)
+    return found.unionByName(_latest_originals(said, asked, first, last))
 
 
 def linked_conversations(messages: DataFrame) -> DataFrame:
@@ -78,7 +119,8 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     and text, the message without quotes. Ordered by conversation_id, turn and sent, each reply
     comes after what it answers.
 
-    A message belongs to the latest message sent before it whose words it quotes. Without a
+    A message belongs to the latest message sent before it whose words it quotes, be it only a
+    line or sentence of them, or if that one is missing, to the one quoted within. Without a
     quote, or if nothing earlier matches, it begins a conversation. Null and empty texts begin
     their own. Rows without message_id or sent are left out, since nothing can order them;
     rows that repeat a message_id count once. Other columns are ignored.

@@ -130,6 +130,16 @@ def test_conversations_from_quotes(spark):
     assert linked_conversations(spark.createDataFrame([], "message_id long, sent long, role string, text string")).count() == 0
 
 
+def test_conversations_from_trimmed_and_nested_quotes(spark):
+    # Invented mail.
+    mail = [(1, 10, "a", "Is the fridge fixed?\nIt was warm.\n\nThe milk went off. We threw it\naway. Call me."), (2, 20, "b", "> It was warm.\nStill is."),
+            (3, 30, "c", "> We threw\n> it away.\nA pity."), (4, 40, "d", "Good.\n> A message that is missing\n>> Still is."),
+            (5, 50, "e", "> Call me.\n> A pity.\n> The milk went off. We threw it away. Call me.\nWill do."), (6, 60, "f", "> Never said.\n>> Nor this.\nHm"), (7, 70, "g", "> \nEmpty")]
+    found = {r["message_id"]: (r["conversation_id"], r["turn"], r["parent_id"]) for r in
+             linked_conversations(spark.createDataFrame(mail, "message_id long, sent long, role string, text string")).collect()}
+    assert found == {1: (1, 0, None), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 2, 2), 5: (1, 1, 1), 6: (6, 0, None), 7: (7, 0, None)}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
