@@ -129,12 +129,11 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("sent", "role", "text")).alias("row")).select("message_id", "row.*"))
     parsed = checkpointed(parsed_quotes(rows))
     parents = checkpointed(parsed.select("message_id").join(quoted_originals(parsed), "message_id", "left"))
-    # Each round doubles how far up every message has looked.
-    up = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("turn"))
-    while True:
+    # Each round doubles how far up a message has looked; those that reached the first message wait.
+    up = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("long").alias("turn"), F.col("parent_id").isNotNull().alias("climbs"))
+    while up.where("climbs").limit(1).count():
         above = up.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("turn").alias("more"))
-        up = checkpointed(up.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), (F.col("more") > 0).alias("moved")))
-        if not up.where("moved").limit(1).count():
-            break
+        higher = up.where("climbs").join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), (F.col("more") > 0).alias("climbs"))
+        up = checkpointed(up.where("not climbs").unionByName(higher))
     return (parsed.join(up, "message_id").join(parents, "message_id")
             .select(F.col("top").alias("conversation_id"), "turn", "message_id", "parent_id", "sent", "role", F.col("body").alias("text")))
