@@ -15,9 +15,9 @@ from shelflife.llm.storage import staged
 
 EXAMPLES = 8_000
 NEIGHBOURS = 15
-OTHER_WORDS = ""
 DENSITY = 12
-BLOCK = 64
+WORDING = 0.3
+COMMON = 16
 LEAST_Z = 5.0
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -28,91 +28,95 @@ def word_terms(word: str) -> list[str]:
 
 
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in an inverted index with the largest weight of each block."""
+    """Labelled examples as unit vectors in an inverted index.
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, counts: list[dict[str, int]], terms: list[str], frequencies: np.ndarray):
+    A vector has two parts. One is the TF-IDF of all words. The other, of more weight, is how
+    dense the telling ``terms`` are, those that toxic examples use far more often than others.
+    """
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, words: list[dict[str, int]], terms: list[str], frequencies: np.ndarray):
+        self.ids, self.labels = ids, labels.astype(float)
         self.terms = {t: i for i, t in enumerate(terms)}
-        self.idf = np.log(len(ids) / np.maximum(frequencies, 1)) + 1 if len(ids) else np.ones(len(terms))
-        self.terms[OTHER_WORDS] = len(terms)
-        vectors = [self.vector(c) for c in counts]
-        silent = np.array([len(v[0]) < 2 for v in vectors], bool)
-        self.silent_share = float((labels[silent].sum() + labels.mean()) / (silent.sum() + 1)) if len(ids) else 0.0
-        # Examples with the same main term share blocks, so few blocks can hold near ones.
-        # The first term of a vector stands for all words; its weight orders examples of one stem.
-        able = list(np.flatnonzero(~silent))
-        able.sort(key=lambda i: (vectors[i][0][1 + vectors[i][1][1:].argmax()], vectors[i][1][0], ids[i]))
-        self.ids, self.labels = ids[able], labels[able].astype(float)
-        self.weights = np.zeros((len(self.terms), -(-len(able) // BLOCK) * BLOCK), np.float32)
-        for at, i in enumerate(able):
-            self.weights[vectors[i][0], at] = vectors[i][1]
-        self.most = self.weights.reshape(len(self.terms), -1, BLOCK).max(axis=2)
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length 1 together.
-
-        A term weighs its share of the text's words times its rarity. All words together are one
-        more term of fixed weight, so a few hits in a long text stay near texts without any.
+        used = Counter(w for own in words for w in own)
+        self.words = {w: i for i, w in enumerate(used, len(terms) + 1)}
+        often = np.concatenate([np.maximum(frequencies, 1), [1], np.fromiter(used.values(), float, len(used))])
+        self.rarity = np.log(max(1, len(ids)) / often) + 1
+        self.known: dict[str, tuple[int | None, tuple[int, ...]]] = {}
+        vectors = [self.vector(own) for own in words]
+        place = np.concatenate([v[0] for v in vectors] or [np.empty(0, np.int64)])
+        example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(v[0]) for v in vectors])
+        weight = np.concatenate([v[1] for v in vectors] or [np.empty(0, np.float32)])
+        silent = np.bincount(example[place < len(terms)], minlength=len(ids)) == 0
+        self.silent_share = float((self.labels[silent].sum() + self.labels.mean()) / (silent.sum() + 1)) if len(ids) else 0.0
+        # What many examples have is a full row, the rest a list of the examples that have it.
+        sizes = np.bincount(place, minlength=len(often))
+        common = np.flatnonzero(sizes * COMMON > len(ids))
+        self.rows = np.full(len(often), -1)
+        self.rows[common] = np.arange(len(common))
+        full = self.rows[place] >= 0
+        self.full = np.zeros((len(common), len(ids)), np.float32)
+        self.full[self.rows[place[full]], example[full]] = weight[full]
+        order = np.flatnonzero(~full)[np.argsort(place[~full], kind="stable")]
+        self.examples, self.weights = example[order], weight[order]
+        self.sizes = np.where(self.rows < 0, sizes, 0)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Place numbers and weights, of length 1 together, of a text with these words.
+
+        A telling term weighs its share of the text's words times its rarity. All words together
+        are one more term of fixed weight, so a few hits in a long text stay near texts without any.
         """
-        place = np.fromiter((self.terms[t] for t in counts), np.int64, len(counts))
-        share = np.fromiter(counts.values(), float, len(counts)) / max(1, counts.get(OTHER_WORDS, 1))
-        weight = share * np.append(self.idf * DENSITY, 1)[place]
-        return place, weight / (np.linalg.norm(weight) or 1)
-
-    def counts(self, text: str) -> dict[str, int]:
-        """How often the text has each term of the index, and its number of words."""
-        words = Counter(_WORD.findall(text.lower()))
-        out = Counter({OTHER_WORDS: words.total()})
         if len(self.known) > 300_000:
             self.known = {}
+        telling, own, counts = {len(self.terms): sum(words.values())}, [], []
         for word, n in words.items():
-            terms = self.known.get(word)
-            if terms is None:
-                terms = self.known[word] = tuple(t for t in word_terms(word) if t in self.terms)
-            for term in terms:
-                out[term] += n
-        return out
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` most similar examples, exactly; ties go to the first place.
-
-        Blocks are scored from the largest bound down, until no block left can reach the k-th cosine.
-        """
-        bounds = weights @ self.most[terms]
-        places, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-6:
-                break
-            own = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = weights @ self.weights[terms, own]
-            hit = np.flatnonzero(found > 0)
-            places, cosines = np.concatenate([places, hit + block * BLOCK]), np.concatenate([cosines, found[hit]])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-            least = cosines[-1] if len(cosines) == k else 0.0
-        return places, cosines
+            found = self.known.get(word)
+            if found is None:
+                found = self.known[word] = self.words.get(word), tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+            if found[0] is not None:
+                own.append(found[0])
+                counts.append(n)
+            for term in found[1]:
+                telling[term] = telling.get(term, 0) + n
+        place = np.array([*telling, *own], np.int64)
+        density = np.fromiter(telling.values(), float, len(telling)) / max(1, telling[len(self.terms)])
+        density[1:] *= self.rarity[place[1:len(telling)]] * DENSITY
+        density[0] = 1
+        wording = np.array(counts, float) * self.rarity[place[len(telling):]]
+        wording *= WORDING ** 0.5 / (np.linalg.norm(wording) or 1)
+        weight = np.concatenate([density / np.linalg.norm(density), wording])
+        return place, (weight / np.linalg.norm(weight)).astype(np.float32)
+
+    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the ``k`` most similar of all examples; ties go to the first."""
+        rows, sizes = self.rows[places], self.sizes[places]
+        cosines = weights[rows >= 0] @ self.full[rows[rows >= 0]]
+        entry = np.repeat(self.starts[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cosines = cosines + np.bincount(self.examples[entry], np.repeat(weights, sizes) * self.weights[entry], len(self.ids))
+        able = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k]) if len(cosines) > k else np.arange(len(cosines))
+        best = able[np.lexsort((able, -cosines[able]))][:k]
+        return best, cosines[best]
 
     def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the examples that speak for it.
 
-        Neighbours vote by closeness: the weight falls with one less the cosine. A text without
-        any term of the index gets the share of toxic examples among those that have none either.
+        Neighbours vote by closeness: the weight falls with one less the cosine. A text that has
+        no word of any example gets the share of toxic ones among examples without telling terms.
         """
-        counts = self.counts(text)
-        if len(counts) < 2 or not len(self.ids):
-            return self.silent_share, []
-        places, cosines = self.nearest(*self.vector(counts), k)
-        if not len(places):
+        places, weights = self.vector(Counter(_WORD.findall(text.lower())))
+        if len(places) < 2 or not len(self.ids):
             return self.silent_share, []
+        places, cosines = self.nearest(places, weights, k)
         votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
         score = votes @ self.labels[places] / votes.sum()
         return float(min(1.0, max(0.0, score))), [int(i) for i in self.ids[places[self.labels[places] > 0]]]
 
 
 def example_index(examples: DataFrame) -> ExampleIndex:
-    """Index ``examples`` (doc_id, text, label): the terms that toxic ones use far more often than others.
+    """Index ``examples`` (doc_id, text, label) by all their words and by the terms that toxic ones use far more often.
 
-    A term stays if the shares of toxic and other examples that have it differ by at least five
+    A term is telling if the shares of toxic and other examples that have it differ by at least five
     standard errors. Repeated texts count once. The number of examples bounds the index.
     """
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,14 +135,15 @@ def example_index(examples: DataFrame) -> ExampleIndex:
     share = F.col("n") / total
     error = F.sqrt(share * (1 - share) * (total / (max(toxic, 1) * max(total - toxic, 1))))
     kept = found.where((F.col("t") / max(toxic, 1) - (F.col("n") - F.col("t")) / max(total - toxic, 1)) >= LEAST_Z * error).where("n < %d" % max(total, 1)).orderBy("term").toPandas()
-    words = ExampleIndex(np.empty(0, np.int64), np.empty(0), [], list(kept["term"]), kept["n"].to_numpy())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "counts": [dict(words.counts(t)) for t in part["text"]]})
+            words = [Counter(_WORD.findall(t.lower())) for t in part["text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "words": [" ".join(w) for w in words], "counts": [list(w.values()) for w in words]})
 
-    counted = rows.mapInPandas(count, "doc_id long, label int, counts map<string,int>").orderBy("doc_id").toPandas()
-    return ExampleIndex(counted["doc_id"].to_numpy(), counted["label"].to_numpy(), [dict(c) for c in counted["counts"]], list(kept["term"]), kept["n"].to_numpy())
+    counted = rows.mapInPandas(count, "doc_id long, label int, words string, counts array<int>").orderBy("doc_id").toPandas()
+    words = [dict(zip(w.split(), map(int, n))) for w, n in zip(counted["words"], counted["counts"])]
+    return ExampleIndex(counted["doc_id"].to_numpy(), counted["label"].to_numpy(), words, list(kept["term"]), kept["n"].to_numpy())
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:

@@ -17,6 +17,7 @@ from shelflife.llm.mixing import mixed_sources
 from shelflife.llm.packing import best_fit_slots, packed_sequences
 from shelflife.llm.threads import linked_conversations
 from shelflife.llm.token_files import POINT_STEPS, Coder, read_token_files, shares, write_token_files
+from shelflife.llm.toxicity import example_index
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = [(3, "Some words, and a line.\nAnother one!", "b"), (1, None, "a"), (2, "", None), (9, "Some words, and a line.\nAnother one!", "b"),
@@ -118,6 +119,15 @@ def test_models_are_right_on_held_out_documents(spark, query, label):
     assert found > 0.98
 
 
+def test_toxicity_compares_texts_without_telling_words(spark):
+    # Invented texts and labels.
+    known = [(1, "The milk was warm again today", 1), (2, "We walked along the river", 0), (3, "A train left at noon", 0), (4, "", 0)]
+    index = example_index(spark.createDataFrame(known, "doc_id long, text string, label int"))
+    assert index.score("the milk was warm again, today!")[0] > 0.7 > 0.2 > index.score("We walked along a river")[0]
+    assert index.score("The milk was warm", k=1)[1] == [1]
+    assert index.score("") == index.score("xyz") == (index.silent_share, [])
+
+
 def test_conversations_from_quotes(spark):
     # Invented mail.
     mail = [(1, 10, "a", "Is the fridge fixed?\nIt was warm."), (2, 20, "b", "Yes.\n\nAnna wrote:\n> Is the fridge  fixed?\n> It was warm."),
