@@ -19,6 +19,8 @@ from shelflife.llm.samples import at_most
 from shelflife.llm.simhash import near_duplicates
 from shelflife.llm.storage import staged
 
+# Texts in the known languages score 0.39 or more, other scripts with a few Latin words about 0.1.
+LEAST_LANGUAGE_SCORE = 0.2
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -28,10 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, which becomes their ``lang``; texts without any letter go."""
+    """Documents in a known language, which becomes their ``lang``; texts without any letter or in a script of no known language go."""
     known = table(spark, folder, "documents").where("lang is not null").select("doc_id", "lang", "text")
     profiles = language_profiles(at_most(known, "doc_id", languages.EXAMPLES, "lang"))
-    found = with_language(docs.select(COLUMNS), profiles).where("lang_pred <> 'und'")
+    found = with_language(docs.select(COLUMNS), profiles).where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return found.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 

@@ -155,4 +155,8 @@ def test_pipeline_keeps_clean_documents(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = corpus_pipeline.set_language(spark, docs, folder)
     assert kept.columns == docs.columns and kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+    # Made up for this test.
+    foreign = [(1, "これは日本語の PDF 文章です。冷蔵庫は壊れています。"), (2, "Холодильник сломался вчера вечером")]
+    foreign = spark.createDataFrame([(i, t, "ja", "web", len(t)) for i, t in foreign], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.set_language(spark, foreign, folder).count() == 0
     assert corpus_pipeline.run(spark, folder).count() > 0
