@@ -20,11 +20,31 @@ WORDING = 0.3
 COMMON = 16
 LEAST_Z = 5.0
 _WORD = re.compile(r"[^\W\d_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_SCRIPTS = re.compile(f"([{_UNSPACED}]+)|[^{_UNSPACED}]+")
+
+
+def text_words(text: str) -> dict[str, int]:
+    """How often a text has each word, in lower case.
+
+    Scripts without spaces don't show where words end, so each two letters in a row count as one.
+    """
+    words = Counter(_WORD.findall(text.lower()))
+    for run in [w for w in words if not w.isascii()]:
+        parts = list(_SCRIPTS.finditer(run))
+        if len(parts) > 1 or parts[0][1]:
+            n = words.pop(run)
+            for part in parts:
+                own = part[0]
+                for word in [own[i:i + 2] for i in range(len(own) - 1)] if part[1] and len(own) > 2 else [own]:
+                    words[word] += n
+    return words
 
 
 def word_terms(word: str) -> list[str]:
-    """The terms of a word: its beginnings of three to eight letters, since any may be its stem."""
-    return [word[:n] for n in range(3, min(len(word), 8) + 1)]
+    """The terms of a word: its beginnings of three to eight letters, since any may be its stem, and the whole word."""
+    return [word[:n] for n in range(3, min(len(word), 8) + 1)] + [word] * (not 3 <= len(word) <= 8)
 
 
 class ExampleIndex:
@@ -104,7 +124,7 @@ class ExampleIndex:
         Neighbours vote by closeness: the weight falls with one less the cosine. A text that has
         no word of any example gets the share of toxic ones among examples without telling terms.
         """
-        places, weights = self.vector(Counter(_WORD.findall(text.lower())))
+        places, weights = self.vector(text_words(text))
         if len(places) < 2 or not len(self.ids):
             return self.silent_share, []
         places, cosines = self.nearest(places, weights, k)
@@ -122,7 +142,7 @@ def example_index(examples: DataFrame) -> ExampleIndex:
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for label, text in zip(rows["label"], rows["text"]):
-                found = {t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)}
+                found = {t for w in text_words(text) for t in word_terms(w)}
                 if found:
                     yield pd.DataFrame({"term": list(found), "toxic": int(label)})
 
@@ -138,7 +158,7 @@ def example_index(examples: DataFrame) -> ExampleIndex:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            words = [Counter(_WORD.findall(t.lower())) for t in part["text"]]
+            words = [text_words(t) for t in part["text"]]
             yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "words": [" ".join(w) for w in words], "counts": [list(w.values()) for w in words]})
 
     counted = rows.mapInPandas(count, "doc_id long, label int, words string, counts array<int>").orderBy("doc_id").toPandas()

@@ -17,7 +17,7 @@ from shelflife.llm.mixing import mixed_sources
 from shelflife.llm.packing import best_fit_slots, packed_sequences
 from shelflife.llm.threads import linked_conversations
 from shelflife.llm.token_files import POINT_STEPS, Coder, read_token_files, shares, write_token_files
-from shelflife.llm.toxicity import example_index
+from shelflife.llm.toxicity import example_index, text_words, word_terms
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = [(3, "Some words, and a line.\nAnother one!", "b"), (1, None, "a"), (2, "", None), (9, "Some words, and a line.\nAnother one!", "b"),
@@ -128,6 +128,15 @@ def test_toxicity_compares_texts_without_telling_words(spark):
     assert index.score("") == index.score("xyz") == (index.silent_share, [])
 
 
+def test_toxicity_reads_whole_words_in_any_script(spark):
+    # Invented texts and labels.
+    known = [(1, "冷蔵庫の牛乳は昨日から腐っています", 1), (2, "川に沿って歩きました", 0), (3, "The train left", 0)]
+    index = example_index(spark.createDataFrame(known, "doc_id long, text string, label int"))
+    assert index.score("今日の魚も腐っています", k=1)[1] == [1]
+    assert text_words("Ab 日本語x 日本") == {"ab": 1, "日本": 2, "本語": 1, "x": 1}
+    assert word_terms("it") == ["it"] and word_terms("refrigerator")[-2:] == ["refriger", "refrigerator"]
+
+
 def test_conversations_from_quotes(spark):
     # Invented mail.
     mail = [(1, 10, "a", "Is the fridge fixed?\nIt was warm."), (2, 20, "b", "Yes.\n\nAnna wrote:\n> Is the fridge  fixed?\n> It was warm."),
