@@ -52,17 +52,19 @@ class ExampleIndex:
 
     A vector has two parts. One is the TF-IDF of all words. The other, of more weight, is how
     dense the telling ``terms`` are, those that toxic examples use far more often than others.
+    ``words`` has each example's different words, parted by spaces, and their counts.
     """
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, words: list[dict[str, int]], terms: list[str], frequencies: np.ndarray):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, words: list[tuple[str, np.ndarray]], terms: list[str], frequencies: np.ndarray):
         self.ids, self.labels = ids, labels.astype(float)
         self.terms = {t: i for i, t in enumerate(terms)}
-        used = Counter(w for own in words for w in own)
+        used = Counter(w for own, _ in words for w in own.split())
         self.words = {w: i for i, w in enumerate(used, len(terms) + 1)}
         often = np.concatenate([np.maximum(frequencies, 1), [1], np.fromiter(used.values(), float, len(used))])
         self.rarity = np.log(max(1, len(ids)) / often) + 1
         self.known: dict[str, tuple[int | None, tuple[int, ...]]] = {}
-        vectors = [self.vector(own) for own in words]
+        vectors = [self.vector(dict(zip(own.split(), counts.tolist()))) for own, counts in words]
+        self.known = {}
         place = np.concatenate([v[0] for v in vectors] or [np.empty(0, np.int64)])
         example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(v[0]) for v in vectors])
         weight = np.concatenate([v[1] for v in vectors] or [np.empty(0, np.float32)])
@@ -162,7 +164,7 @@ def example_index(examples: DataFrame) -> ExampleIndex:
             yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "words": [" ".join(w) for w in words], "counts": [list(w.values()) for w in words]})
 
     counted = rows.mapInPandas(count, "doc_id long, label int, words string, counts array<int>").orderBy("doc_id").toPandas()
-    words = [dict(zip(w.split(), map(int, n))) for w, n in zip(counted["words"], counted["counts"])]
+    words = [(w, np.asarray(n, np.int32)) for w, n in zip(counted["words"], counted.pop("counts"))]
     return ExampleIndex(counted["doc_id"].to_numpy(), counted["label"].to_numpy(), words, list(kept["term"]), kept["n"].to_numpy())
 
 
