@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 
 # Characters for which the split rules below are known to cut where the tokenizers cut.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIGNS = r"!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"
-_WORD = re.compile(rf"([{_LETTERS}]+)([{_SIGNS}]*)")
-_PLAIN = re.compile(rf"[{_LETTERS}{_SIGNS}]+(?:\n[{_LETTERS}{_SIGNS}]+)*")
-_PARTS = re.compile(rf"[{_LETTERS}]+|[{_SIGNS}]+|\n")
+_WORD = re.compile(rf"([{LETTERS}]+)([{_SIGNS}]*)")
+_PLAIN = re.compile(rf"[{LETTERS}{_SIGNS}]+(?:\n[{LETTERS}{_SIGNS}]+)*")
+_PARTS = re.compile(rf"[{LETTERS}]+|[{_SIGNS}]+|\n")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character by which byte-level vocabularies write each byte: itself if it prints, else the next free one from 256."""
     prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
     free = iter(range(256, 512))
@@ -48,7 +50,8 @@ class WordEncoder:
     order. A run of letters goes straight to the library's merge model, anything else through
     its whole encoder, each once; then it is looked up. In byte-level vocabularies (``spaced``)
     a space belongs to the word behind it; in the others white space and case carry no ids.
-    ``limit`` bounds the words remembered.
+    A text that holds the string of a special token goes through the library whole, since there
+    the library cuts before it looks at words. ``limit`` bounds the words remembered.
     """
 
     def __init__(self, path: str, limit: int = 400_000):
@@ -56,11 +59,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self.spaced = self._encoded(" a") != self._encoded("a")
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.limit = limit
         self._forget()
 
@@ -112,8 +115,18 @@ class WordEncoder:
         words[0] = "\n" + words[0]
         return words
 
+    def _has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def _encoded_whole(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(self._encoded(t), np.uint32) for t in texts]
+        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts behind each other, and the number of ids of each text."""
+        if any(map(self._has_special, texts)):
+            runs = [self._encoded_whole(run) if special else self.encode(list(run)) for special, run in itertools.groupby(texts, self._has_special)]
+            return np.concatenate([ids for ids, _ in runs]), np.concatenate([sizes for _, sizes in runs])
         if len(self.words) > self.limit:
             self._forget()
         cut = list(map(self._cut, texts))

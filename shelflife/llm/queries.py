@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm import languages, quality, toxicity
+from shelflife.llm.exact_copies import exact_copies
+from shelflife.llm.filter_audit import filter_audit, text_counts
 from shelflife.llm.languages import language_profiles, with_language
 from shelflife.llm.mixing import mixed_sources
 from shelflife.llm.packing import packed_sequences
 from shelflife.llm.samples import at_most
 from shelflife.llm.simhash import near_duplicates
+from shelflife.llm.token_alignment import aligned_documents
 from shelflife.llm.token_files import read_token_files, write_token_files
 from shelflife.llm.top_matches import top_matches
 from shelflife.llm.vector_links import vector_links
@@ -99,3 +102,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from labels outside fold 2 of 4."""
     trees = quality.quality_trees(labelled(spark, folder, "quality", fold(4) != 2, quality.EXAMPLES))
     return quality.with_quality(table(spark, folder, "documents").select("doc_id", "text", (fold(4) == 2).alias("held_out")), trees).drop("text")
+
+
+def text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts; the last doc_id of each stays."""
+    return exact_copies(table(spark, folder, "documents"), largest=True)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual its linked ids are."""
+    return aligned_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order of applying them.
+
+    A: under 200 words; B: under half of the words are distinct; C: over 3% capitals; D: one of
+    ``#$%&*|``; E: same text as a document with a smaller doc_id.
+    """
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "lang", text_counts(F.col("text")).alias("n")).select("doc_id", "lang", "n.*")
+    copies = exact_copies(table(spark, folder, "documents")).where("not kept").select("doc_id", F.lit(True).alias("is_copy")).distinct()
+    labels = table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    filters = {"A": F.col("words") < 200, "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+               "C": 100 * F.col("capitals") > 3 * F.col("characters"), "D": F.col("signs") > 0, "E": F.col("is_copy")}
+    return filter_audit(docs.join(copies, "doc_id", "left").join(labels, "doc_id", "left"), filters,
+                        part=F.col("lang"), good=F.col("quality") == 1, toxic=F.col("toxic") == 1)

@@ -21,7 +21,7 @@ from shelflife.llm.toxicity import example_index, text_words, word_terms
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = [(3, "Some words, and a line.\nAnother one!", "b"), (1, None, "a"), (2, "", None), (9, "Some words, and a line.\nAnother one!", "b"),
-        (4, "naïve İstanbul 日本 x1y2 don't  \n\n end ", "b"), (5, "very long " * 3000, "c"), (9, "a repeated id", "b")]
+        (4, "naïve İstanbul 日本 x1y2 don't  \n\n end ", "b"), (5, "very long " * 3000, "c"), (6, "Page 1 <|endoftext|> page 2", "c"), (9, "a repeated id", "b")]
 
 
 def documents(spark, rows=DOCS):
@@ -30,7 +30,6 @@ def documents(spark, rows=DOCS):
 
 def library_ids(name, text):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -38,6 +37,7 @@ def library_ids(name, text):
 def test_word_encoder_agrees_with_the_library(name):
     rng = random.Random(3)
     texts = ["".join(rng.choice("ab X'sñ.,!\n\t 1é²İ́—") for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts[5::97] = ["A page. <|endoftext|> Next", "<|endoftext|>", "x <|startoftext|>\n<|ENDOFTEXT|>"] * 10 + ["<|endoftext|>!"]
     encoder = WordEncoder(queries.tokenizer_file(name), limit=500)
     for first in range(0, len(texts), 300):
         part = texts[first: first + 300]
