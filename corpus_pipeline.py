@@ -44,8 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixed_sources(docs).withColumn("copy", F.explode(F.expr("array_repeat(1, int(copies))"))).select(COLUMNS)
+    """Documents as often as the mix of sources takes them; rows that share a doc_id are taken equally often.
+
+    The mix is worked out on ids and sizes. The texts then join it once.
+    """
+    copies = mixed_sources(docs.select("doc_id", "text", "source")).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("array_repeat(1, int(copies))"))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
