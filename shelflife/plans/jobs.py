@@ -16,9 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators import (approx, baskets, checks, customers, insights, margin, planning,
-                                 revenue, stock, suppliers, times)
-from shelflife.plans import export, quality, refresh
+from shelflife.operators import (approx, baskets, checks, customers, fifo, insights, linkage, margin,
+                                 planning, revenue, stock, stockouts, suppliers, times)
+from shelflife.plans import export, orders, quality, refresh
 from shelflife.session import shared_root, table_database
 from shelflife.sources import catalog
 from shelflife.sources.schemas import SCHEMAS
@@ -51,6 +51,11 @@ def _data_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _data_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The folder of ``job`` for one data folder, the same in every session."""
+    return f"{shared_root(spark)}/shelflife/{job}/{_data_key(path)}"
+
+
 def _job_folder(spark: SparkSession, job: str, path: str) -> str:
     """The folder where every run of ``job`` over the same data finds the last one's state.
 
@@ -348,7 +353,7 @@ def table_preview(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, path: str) -> DataFrame:
-    out = _job_folder(spark, "export_reports", path)
+    out = _data_folder(spark, "export_reports", path)
     return export.export_reports(spark, load_tables(spark, path), out, AS_OF, PERIOD_START,
                                  PERIOD_END)
 
@@ -364,7 +369,7 @@ def incremental_revenue_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "monthly_revenue_sums", path)
+    run = _data_folder(spark, "monthly_revenue_sums", path)
     query = stream_revenue.start_monthly_revenue(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
         f"{run}/table", f"{run}/checkpoint")
@@ -406,7 +411,7 @@ def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "hourly_sales_sums", path)
+    run = _data_folder(spark, "hourly_sales_sums", path)
     query = stream_revenue.start_hourly_sales(
         read_stream(spark, path, "pharmacy_sale_item"), load_tables(spark, path),
         f"{run}/table", f"{run}/checkpoint")
@@ -438,6 +443,27 @@ def dead_stock(spark: SparkSession, path: str) -> DataFrame:
     return insights.dead_stock(load_tables(spark, path), AS_OF)
 
 
+def unmatched_line_causes(spark: SparkSession, path: str) -> DataFrame:
+    return linkage.unmatched_line_causes(load_tables(spark, path))
+
+
+def supplier_order_drafts(spark: SparkSession, path: str) -> DataFrame:
+    lines = planning.supplier_order_lines(load_tables(spark, path), AS_OF)
+    return orders.write_order_lists(spark, lines, _data_folder(spark, "order_lists", path), AS_OF)
+
+
+def forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return planning.forecast_backtest(load_tables(spark, path), AS_OF)
+
+
+def fifo_stock_costs(spark: SparkSession, path: str) -> DataFrame:
+    return fifo.fifo_stock_costs(load_tables(spark, path))
+
+
+def stockout_periods(spark: SparkSession, path: str) -> DataFrame:
+    return stockouts.stockout_periods(load_tables(spark, path), PERIOD_START, PERIOD_END)
+
+
 def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -507,6 +533,11 @@ def plain_sql() -> dict[str, str]:
         "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
         "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
         "price_realisation": insights.PRICE_REALISATION_SQL,
+        "unmatched_line_causes": linkage.UNMATCHED_LINE_CAUSES_SQL,
+        "supplier_order_drafts": planning.SUPPLIER_ORDER_LINES_SQL.replace("{history}", "24").replace("{horizon}", "3"),
+        "forecast_backtest": planning.FORECAST_BACKTEST_SQL,
+        "fifo_stock_costs": fifo.FIFO_STOCK_COSTS_SQL,
+        "stockout_periods": stockouts.STOCKOUT_PERIODS_SQL,
         "dead_stock": insights.DEAD_STOCK_SQL.replace("{days}", "90"),
         "table_inventory": catalog.TABLE_INVENTORY_SQL,
         "ingest_tables": catalog.TABLE_INVENTORY_SQL,
