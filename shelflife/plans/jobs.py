@@ -24,6 +24,7 @@ from shelflife.sources import catalog
 from shelflife.sources.schemas import SCHEMAS
 from shelflife.sources.tables import load_tables, read_table
 from shelflife.streaming import ingest as stream_ingest
+from shelflife.streaming import reminders as stream_reminders
 from shelflife.streaming import revenue as stream_revenue
 from shelflife.streaming import stock as stream_stock
 
@@ -43,6 +44,7 @@ BASKET_MIN_SUPPORT = 0.004
 BASKET_MIN_CONFIDENCE = 0.05
 MODEL_SEED = 7
 STREAM_LOW_STOCK = 10
+REMINDER_DAYS = 7
 HOURLY_LATENESS = "2 hours"
 
 
@@ -56,15 +58,6 @@ def _data_folder(spark: SparkSession, job: str, path: str) -> str:
     return f"{shared_root(spark)}/shelflife/{job}/{_data_key(path)}"
 
 
-def _job_folder(spark: SparkSession, job: str, path: str) -> str:
-    """The folder where every run of ``job`` over the same data finds the last one's state.
-
-    It belongs to the database that holds the job's tables: where a session forgets its tables,
-    the next one starts anew.
-    """
-    return f"{shared_root(spark)}/shelflife/{job}/{table_database(spark)}/{_data_key(path)}"
-
-
 def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table as a file stream under its declared schema.
 
@@ -379,8 +372,8 @@ def stream_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "stream_stock_alerts", path)
-    landing = _landing_table(spark, "stock_alert_moves", run)
+    run = _data_folder(spark, "stream_stock_alerts", path)
+    landing = _landing_table(spark, "stock_alert_moves", run, "stock_move")
     for query in stream_stock.run_stock_pipeline(
             read_stream(spark, path, "stock_move"), AS_OF, landing, f"{run}/table",
             f"{run}/checkpoint", STREAM_LOW_STOCK):
@@ -388,28 +381,49 @@ def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
     return stream_stock.read_stock_alerts(spark, f"{run}/table")
 
 
-def _landing_table(spark: SparkSession, job: str, run: str) -> str:
-    return f"{table_database(spark)}.{job}_{run.rsplit('/', 1)[-1]}"
+def _landing_table(spark: SparkSession, job: str, run: str, raw: str) -> str:
+    """The table in which ``job`` lands the raw table ``raw``.
+
+    It lies in the job's own folder. A session that does not know it registers it again, with
+    all that earlier sessions have landed.
+    """
+    table = f"{table_database(spark)}.{job}_{run.rsplit('/', 1)[-1]}"
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=f"{run}/landed", source="parquet", schema=SCHEMAS[raw])
+    return table
 
 
 def stream_sale_item_ingest(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "stream_sale_item_ingest", path)
-    table = _landing_table(spark, "sale_item_landing", run)
+    run = _data_folder(spark, "stream_sale_item_ingest", path)
+    table = _landing_table(spark, "sale_item_landing", run, "pharmacy_sale_item")
     query = stream_ingest.start_sale_item_landing(
         read_stream(spark, path, "pharmacy_sale_item"), table, f"{run}/checkpoint")
     query.awaitTermination()
+    spark.catalog.refreshTable(table)  # the stream has added files that this session has not listed
     return spark.table(table)
 
 
 def stream_stock_move_ingest(spark: SparkSession, path: str) -> DataFrame:
-    run = _job_folder(spark, "stream_stock_move_ingest", path)
-    table = _landing_table(spark, "stock_move_landing", run)
+    run = _data_folder(spark, "stream_stock_move_ingest", path)
+    table = _landing_table(spark, "stock_move_landing", run, "stock_move")
     query = stream_ingest.start_stock_move_landing(
         read_stream(spark, path, "stock_move"), table, f"{run}/checkpoint")
     query.awaitTermination()
+    spark.catalog.refreshTable(table)  # the stream has added files that this session has not listed
     return spark.table(table)
 
 
+def stream_reorder_reminders(spark: SparkSession, path: str) -> DataFrame:
+    run = _data_folder(spark, "reorder_reminders", path)
+    moves = _landing_table(spark, "reminder_moves", run, "stock_move")
+    stream_ingest.start_stock_move_landing(read_stream(spark, path, "stock_move"), moves, f"{run}/checkpoint/landing").awaitTermination()
+    stream_reminders.start_reorder_reminders(spark.readStream.table(moves), f"{run}/table", f"{run}/checkpoint/waits",
+                                             STREAM_LOW_STOCK, REMINDER_DAYS).awaitTermination()
+    # Redelivered moves do not land, but they move the clock too.
+    clock = read_table(spark, path, "stock_move").agg(F.max("received_at")).scalar()
+    return stream_reminders.read_reorder_reminders(spark, f"{run}/table", clock)
+
+
 def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
     run = _data_folder(spark, "hourly_sales_sums", path)
     query = stream_revenue.start_hourly_sales(

@@ -9,62 +9,57 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflife.sources.schemas import STOCK_MOVE
 
 
-def start_sale_item_landing(lines: DataFrame, table: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Append each sale line id once to the managed table ``table``.
-
-    Repeated loads are exact copies, so streaming de-duplication on the id
-    (state kept in the checkpoint) plus the exactly-once table sink suffice.
-    """
-    writer = (lines.dropDuplicates(["sale_item_id"]).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.toTable(table)
-
-
 def ensure_landing_table(spark, table: str) -> None:
     """Create the empty landing table for stock moves if it does not exist yet."""
     if not spark.catalog.tableExists(table):
         spark.createDataFrame([], STOCK_MOVE).write.saveAsTable(table)
 
 
-def _landed_ids(spark, table: str) -> DataFrame:
-    if spark.catalog.tableExists(table):
-        return spark.table(table).select("move_id")
-    return spark.createDataFrame([], "move_id bigint")
-
+def _start_landing(feed: DataFrame, table: str, checkpoint: str, key: str, arrival: str,
+                   available_now: bool) -> StreamingQuery:
+    """Append each ``key`` once, keeping its earliest ``arrival``, to ``table``.
 
-def start_stock_move_landing(moves: DataFrame, table: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Append each move id once, keeping its earliest arrival, to the managed table ``table``.
-
-    Each micro-batch keeps the earliest copy of every move id it holds and
-    drops ids already landed; replaying a batch after a failure therefore adds
-    nothing twice.
+    Each micro-batch keeps the earliest copy of every id it holds and drops ids already landed;
+    replaying a batch after a failure therefore adds nothing twice, and no id is held in state.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # A partition is one move id's copies within one micro-batch: a few rows.
-        first = Window.partitionBy("move_id").orderBy("received_at")
+        # A partition is one id's copies within one micro-batch: a few rows.
+        first = Window.partitionBy(key).orderBy(arrival)
         earliest = (batch.withColumn("_r", F.row_number().over(first))
                     .where(F.col("_r") == 1).drop("_r")).persist()
         try:
-            bounds = earliest.agg(F.min("move_id").alias("lo"), F.max("move_id").alias("hi")).first()
-            if bounds["lo"] is None:
+            low, high = earliest.agg(F.min(key), F.max(key)).first()
+            if low is None:
                 return
-            # Ids rise with time and copies arrive within days, so only landed rows in the
-            # batch's id range can clash; the range filter lets Parquet skip older row groups.
-            landed = _landed_ids(batch.sparkSession, table).where(
-                F.col("move_id").between(bounds["lo"], bounds["hi"]))
-            fresh = earliest.join(landed, "move_id", "left_anti")
-            fresh.select(*STOCK_MOVE.fieldNames()).write.mode("append").saveAsTable(table)
+            spark = batch.sparkSession
+            if spark.catalog.tableExists(table):
+                # Ids rise with time and copies arrive within weeks, so only landed rows in the
+                # batch's id range can clash; the range filter lets Parquet skip older row groups.
+                landed = spark.table(table).select(key).where(F.col(key).between(low, high))
+                fresh = earliest.join(landed, key, "left_anti").select(*batch.columns)
+            else:
+                fresh = earliest.select(*batch.columns)
+            fresh.write.mode("append").saveAsTable(table)
         finally:
             earliest.unpersist()
 
-    writer = moves.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_sale_item_landing(lines: DataFrame, table: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Append each sale line id once to the table ``table``; lines loaded again are exact copies."""
+    return _start_landing(lines, table, checkpoint, "sale_item_id", "loaded_at", available_now)
+
+
+def start_stock_move_landing(moves: DataFrame, table: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Append each move id once, keeping its earliest arrival, to the table ``table``."""
+    return _start_landing(moves, table, checkpoint, "move_id", "received_at", available_now)
+
+
 # Plain SQL for cross-checking in DuckDB: what the landed tables hold after the whole feed.
 SALE_ITEM_LANDING_SQL = "SELECT DISTINCT * FROM pharmacy_sale_item"
 
