@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.operators import (approx, baskets, checks, customers, fifo, insights, linkage, margin,
-                                 planning, revenue, stock, stockouts, suppliers, times)
+                                 planning, revenue, segments, stock, stockouts, substitutes, suppliers, times)
 from shelflife.plans import export, orders, quality, refresh
 from shelflife.session import shared_root, table_database
 from shelflife.sources import catalog
@@ -478,6 +478,19 @@ def stockout_periods(spark: SparkSession, path: str) -> DataFrame:
     return stockouts.stockout_periods(load_tables(spark, path), PERIOD_START, PERIOD_END)
 
 
+def substitute_medicines(spark: SparkSession, path: str) -> DataFrame:
+    return substitutes.substitute_medicines(load_tables(spark, path), AS_OF)
+
+
+def seasonal_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return planning.seasonal_forecast(load_tables(spark, path), AS_OF)
+
+
+def customer_segments(spark: SparkSession, path: str) -> DataFrame:
+    features = customers.prepare_features(load_tables(spark, path), CUSTOMER_CUTOFF)
+    return segments.customer_segments(features, _data_folder(spark, "customer_segments", path), MODEL_SEED)
+
+
 def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
@@ -551,6 +564,7 @@ def plain_sql() -> dict[str, str]:
         "supplier_order_drafts": planning.SUPPLIER_ORDER_LINES_SQL.replace("{history}", "24").replace("{horizon}", "3"),
         "forecast_backtest": planning.FORECAST_BACKTEST_SQL,
         "fifo_stock_costs": fifo.FIFO_STOCK_COSTS_SQL,
+        "substitute_medicines": substitutes.SUBSTITUTE_MEDICINES_SQL,
         "stockout_periods": stockouts.STOCKOUT_PERIODS_SQL,
         "dead_stock": insights.DEAD_STOCK_SQL.replace("{days}", "90"),
         "table_inventory": catalog.TABLE_INVENTORY_SQL,

@@ -1,12 +1,16 @@
 """Line causes, first-in-first-out costs, stockouts, forecast errors and order lists, on made-up rows worked out by hand."""
 
 import datetime as dt
+import math
 import os
+import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelflife.operators import fifo, linkage, planning, stockouts
+from shelflife.operators import fifo, linkage, planning, segments, stockouts, substitutes
+from shelflife.operators.customers import NUMERIC_FEATURES
 from shelflife.plans.orders import write_order_lists
 from tests.fixtures import tables_from_rows
 
@@ -118,3 +122,56 @@ def test_a_rerun_replaces_the_order_lists_of_its_date_only(spark, scratch_dir):
     lists = {day: sorted(x for x in os.listdir(f"{scratch_dir}/as_of={day}") if "=" in x) for day in ("2024-01-01", "2024-01-02")}
     assert lists == {"2024-01-01": ["supplier_id=6"], "2024-01-02": ["supplier_id=5", "supplier_id=__HIVE_DEFAULT_PARTITION__"]}
     assert write_order_lists(spark, first.limit(0), scratch_dir, "2024-01-03").count() == 0
+
+
+def _monthly_sales(months, units):
+    """One sale a month from January 2022 on, with a line for each medicine that sold."""
+    sales = [(m, dt.datetime(2022 + m // 12, m % 12 + 1, 5), None, None, None) for m in range(months)]
+    return sales, [_line(100 * i + m, m, i, n) for i, series in units.items() for m, n in enumerate(series) if n]
+
+
+def _smoothed(y, a=0.3, b=0.1, c=0.3):
+    mean = sum(y[:12]) / 12
+    trend = (sum(y[12:]) / 12 - mean) / 12
+    level, season = mean + 5.5 * trend, [y[i] - mean - (i - 5.5) * trend for i in range(12)]
+    for t in range(12, 24):
+        new = a * (y[t] - season[t - 12]) + (1 - a) * (level + trend)
+        trend, level = b * (new - level) + (1 - b) * trend, new
+        season.append(c * (y[t] - new) + (1 - c) * season[t - 12])
+    return [max(0.0, level + h * trend + season[11 + h]) for h in range(1, 13)]
+
+
+def test_seasonal_forecast_continues_a_line_with_a_yearly_pattern(spark):
+    pattern, rng = [0, 3, 9, 1, 0, 0, 4, 4, 2, 0, 0, 13], random.Random(5)
+    line, noise = [20 + 2 * m + pattern[m % 12] for m in range(36)], [rng.randint(0, 9) for _ in range(24)]
+    sales, lines = _monthly_sales(24, {1: line[:24], 2: noise})
+    t = tables_from_rows(spark, {"medicine": _medicines(1, 2, 3, 3, None), "pharmacy_sale": sales, "pharmacy_sale_item": lines})
+    found = planning.seasonal_forecast(t, "2024-01-20").collect()
+    assert [r["month_start"] for r in found] == [dt.date(2024, m, 1) for m in range(1, 13)] * 3
+    assert [r["forecast_units"] for r in found] == pytest.approx([*line[24:], *_smoothed(noise), *[0.0] * 12], abs=1e-5)
+
+
+def test_substitutes_share_ingredients_whatever_their_order_or_case(spark):
+    texts = {1: "Alphol 5 mg + Betin 10 mg; take with water + food", 2: "betin 10mg+ALPHOL 5 MG", 3: "Alphol 10 mg", 4: "Gammine 1 mg", 5: "5 mg", 6: "Betin 1 mg + Deltan 2 mg + Epsil 1 mg"}
+    medicines = [(i, f"M{i}", text, None, None, 1, None) for i, text in texts.items()]
+    t = tables_from_rows(spark, {"medicine": medicines, "purchase_stock": [_buy(i, i, "b", "2024-01-01", 500 if i == 2 else 7) for i in (2, 3, 4, 5, 6)]})
+    found = sorted(tuple(r) for r in substitutes.substitute_medicines(t, "2024-02-01").collect())
+    # The text behind the semicolon ends only its own part, so medicine 1 also has "food".
+    assert found == [(1, 2, 2 / 3, False, 500), (3, 2, 0.5, False, 500)]
+
+
+def test_segments_follow_clear_groups_and_number_them_by_size(spark, scratch_dir):
+    spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
+    rng = random.Random(2)
+    centres = {0: (1, 1, 0.0, 0.1, 0.1, 700), 1: (40, 80, 0.2, 0.5, 0.9, 5), 2: (400, 9000, 0.9, 0.1, 0.9, 1)}
+    rows = [(i, *(float(x * rng.uniform(0.97, 1.03)) for x in centres[g])) for i, g in enumerate([0] * 30 + [1] * 50 + [2] * 10)]
+    features = spark.createDataFrame(rows, "customer_id long, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES))
+    found = {r["customer_id"]: r["segment"] for r in segments.customer_segments(features, scratch_dir, seed=7).collect()}
+    assert [found[i] for i in range(90)] == [2] * 30 + [1] * 50 + [3] * 10
+    kept = {r["segment"]: r for r in spark.read.parquet(f"{scratch_dir}/segments").collect()}
+    assert {s: r["size"] for s, r in kept.items()} == {1: 50, 2: 30, 3: 10} and math.isclose(kept[3]["mean_n_sales"], 400, rel_tol=0.03)
+    tried = {r["k"]: r["silhouette"] for r in spark.read.parquet(f"{scratch_dir}/silhouettes").collect()}
+    assert set(tried) == set(range(2, 11)) and max(tried, key=tried.get) == 3
+    alike = features.limit(1).union(features.limit(1).withColumn("customer_id", F.lit(999)))
+    assert {r["segment"] for r in segments.customer_segments(alike, scratch_dir, seed=7).collect()} == {1}
+    assert segments.customer_segments(features.limit(0), scratch_dir, seed=7).count() == 0
