@@ -53,31 +53,3 @@ def unmatched_line_causes(t: Tables) -> DataFrame:
                     F.coalesce("cause", F.lit("missing_key")).alias("cause"),
                     F.col("link.batch_no").alias("linked_batch_no"),
                     F.col("link.medicine_id").alias("linked_medicine_id")))
-
-
-# Plain SQL for cross-checking in DuckDB: every purchase row that could prove a cause, best first.
-UNMATCHED_LINE_CAUSES_SQL = """
-WITH missed AS (
-  SELECT l.sale_item_id, l.sale_id, l.medicine_id, l.batch_no
-  FROM pharmacy_sale_item l
-  LEFT JOIN purchase_stock p ON p.medicine_id = l.medicine_id AND p.batch_no = l.batch_no
-  WHERE p.purchase_id IS NULL),
-proofs AS (
-  SELECT k.medicine_id, k.batch_no, p.medicine_id AS m, p.batch_no AS b,
-         CASE WHEN p.medicine_id = k.medicine_id AND p.batch_no = k.batch_no THEN 1
-              WHEN p.medicine_id = k.medicine_id THEN 2 ELSE 3 END AS grade
-  FROM (SELECT DISTINCT medicine_id, batch_no FROM missed) k
-  JOIN purchase_stock p ON upper(replace(p.batch_no, ' ', '')) = upper(replace(k.batch_no, ' ', ''))
-  WHERE k.medicine_id IS NOT NULL),
-best AS (
-  SELECT * FROM proofs
-  QUALIFY row_number() OVER (PARTITION BY medicine_id, batch_no ORDER BY grade, m, b) = 1)
-SELECT x.sale_item_id, x.sale_id, x.medicine_id, x.batch_no,
-       CASE WHEN x.medicine_id IS NULL OR x.batch_no IS NULL THEN 'missing_key'
-            WHEN grade = 1 THEN 'missing_purchase_id' WHEN grade = 2 THEN 'text_form'
-            WHEN grade = 3 THEN 'other_medicine'
-            WHEN x.medicine_id NOT IN (SELECT medicine_id FROM purchase_stock WHERE medicine_id IS NOT NULL)
-            THEN 'never_purchased' ELSE 'unknown_batch' END AS cause,
-       b AS linked_batch_no, m AS linked_medicine_id
-FROM missed x LEFT JOIN best USING (medicine_id, batch_no)
-"""

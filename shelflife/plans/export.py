@@ -51,10 +51,3 @@ def export_reports(spark: SparkSession, t: Tables, out: str, as_of, start, end,
         list(pool.map(write, standard_reports(t, as_of, start, end).items()))
     return (spark.read.schema(MONTH_CSV_SCHEMA).option("header", True)
             .csv(f"{base}/monthly_revenue"))
-
-# Plain SQL of the monthly revenue file as read back from its CSV.
-MONTHLY_REVENUE_CSV_SQL = """
-SELECT strftime(month_start, '%Y-%m') AS month, gross_revenue, total_discount, total_gst,
-       net_revenue
-FROM (""" + revenue.MONTHLY_REVENUE_SQL + """)
-"""

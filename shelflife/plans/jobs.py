@@ -502,41 +502,31 @@ def plain_sql() -> dict[str, str]:
         "cutoff": CUSTOMER_CUTOFF.isoformat(sep=" "), "share": 0.01,
     }
     templates = {
-        "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
         "monthly_revenue_tax_inclusive": revenue.MONTHLY_REVENUE_TAX_INCLUSIVE_SQL,
         "gst_by_rate_monthly": revenue.GST_BY_RATE_MONTHLY_SQL,
         "category_revenue_monthly": revenue.CATEGORY_REVENUE_MONTHLY_SQL,
         "sales_by_weekday_hour": revenue.SALES_BY_WEEKDAY_HOUR_SQL,
-        "revenue_by_customer_payment": revenue.REVENUE_BY_CUSTOMER_PAYMENT_SQL,
-        "top_medicines_by_quantity": revenue.TOP_MEDICINES_BY_QUANTITY_SQL,
-        "top_medicines_by_revenue": revenue.TOP_MEDICINES_BY_REVENUE_SQL,
         "revenue_pareto": revenue.REVENUE_PARETO_SQL,
         "revenue_concentration": revenue.REVENUE_CONCENTRATION_SQL,
         "abc_inventory_classes": revenue.ABC_INVENTORY_CLASSES_SQL.replace(
             "{a_pct}", "80.0").replace("{b_pct}", "95.0"),
-        "revenue_trend": revenue.REVENUE_TREND_SQL,
-        "revenue_seasonality": revenue.REVENUE_SEASONALITY_SQL,
         "low_stock_alerts": stock.LOW_STOCK_ALERTS_SQL,
         "monthly_stock_ledger": stock.MONTHLY_STOCK_LEDGER_SQL,
         "batch_stock_on_hand": stock.BATCH_STOCK_ON_HAND_SQL,
         "expired_stock_writeoff": stock.EXPIRED_STOCK_WRITEOFF_SQL,
         "stock_valuation": stock.STOCK_VALUATION_SQL,
-        "cost_fallback_latest": margin.COST_FALLBACK_LATEST_SQL,
-        "cost_fallback_median": margin.COST_FALLBACK_MEDIAN_SQL.replace("{days}", "365"),
         "margin_with_fallback_cost": margin.MARGIN_WITH_FALLBACK_COST_SQL,
         "supplier_concentration": suppliers.SUPPLIER_CONCENTRATION_SQL,
         "supplier_reliability": suppliers.SUPPLIER_RELIABILITY_SQL,
         "null_key_checks": checks.NULL_KEY_CHECKS_SQL,
         "negative_quantity_checks": checks.NEGATIVE_QUANTITY_CHECKS_SQL,
         "sale_date_range": checks.SALE_DATE_RANGE_SQL,
-        "unmatched_sale_items": checks.UNMATCHED_SALE_ITEMS_SQL,
         "control_totals": checks.CONTROL_TOTALS_SQL,
         "duplicate_key_checks": checks.DUPLICATE_KEY_CHECKS_SQL,
         "duplicate_batch_keys": checks.DUPLICATE_BATCH_KEYS_SQL,
         "validate_sale_items": checks.VALIDATE_SALE_ITEMS_SQL,
         "expired_batch_sales": checks.EXPIRED_BATCH_SALES_SQL,
         "sale_before_purchase": checks.SALE_BEFORE_PURCHASE_SQL,
-        "data_quality_report": checks.DATA_QUALITY_COUNTS_SQL,
         "sale_line_measures": revenue.SALE_LINE_MEASURES_SQL,
         "weekly_demand": planning.WEEKLY_DEMAND_SQL.replace("{weeks}", "52"),
         "reorder_points": planning.REORDER_POINTS_SQL.replace("{weeks}", "52")
@@ -560,7 +550,6 @@ def plain_sql() -> dict[str, str]:
         "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
         "basket_size_by_channel": insights.BASKET_SIZE_BY_CHANNEL_SQL,
         "price_realisation": insights.PRICE_REALISATION_SQL,
-        "unmatched_line_causes": linkage.UNMATCHED_LINE_CAUSES_SQL,
         "supplier_order_drafts": planning.SUPPLIER_ORDER_LINES_SQL.replace("{history}", "24").replace("{horizon}", "3"),
         "forecast_backtest": planning.FORECAST_BACKTEST_SQL,
         "fifo_stock_costs": fifo.FIFO_STOCK_COSTS_SQL,
@@ -573,8 +562,5 @@ def plain_sql() -> dict[str, str]:
         "stream_stock_move_ingest": stream_ingest.STOCK_MOVE_LANDING_SQL,
         "stream_stock_alerts": stream_stock.STOCK_ALERTS_SQL.replace(
             "{threshold}", str(STREAM_LOW_STOCK)),
-        "incremental_revenue_refresh": revenue.MONTHLY_REVENUE_SQL,
-        "stream_monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
-        "export_reports": export.MONTHLY_REVENUE_CSV_SQL,
     }
     return {name: sql.format(**params) for name, sql in templates.items()}
