@@ -25,7 +25,9 @@ REPORT_SCHEMA = ("month_start date, gross_revenue double, total_discount double,
 def _last_commit(spark: SparkSession, state: str):
     try:
         log = spark.read.schema("version long, watermark string").json(f"{state}/log")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return log.orderBy(F.desc("version")).first()
 
