@@ -169,3 +169,13 @@ def test_pipeline_keeps_clean_documents(spark):
     foreign = spark.createDataFrame([(i, t, "ja", "web", len(t)) for i, t in foreign], "doc_id long, text string, lang string, source string, n_chars long")
     assert corpus_pipeline.set_language(spark, foreign, folder).count() == 0
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_mix_takes_each_document_as_often_as_the_mix_says(spark):
+    rows = [(i, "w " * (1 + i % 9), "en", "abc"[i % 7 % 3], 1) for i in range(400)] + [(900, None, None, None, None), (901, "x y", "en", None, 1), (901, "x y", "en", None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    copies = {r["doc_id"]: r["copies"] for r in mixed_sources(docs).orderBy("copies").collect()}
+    times = {r["doc_id"]: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()}
+    # The two rows of document 901 are taken equally often.
+    assert times == {i: n * (2 if i == 901 else 1) for i, n in copies.items() if n}
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
