@@ -9,7 +9,7 @@ from shelflife.operators.checks import BATCH_KEY, unmatched_sale_items
 from shelflife.sources.tables import Tables
 
 
-def _form(batch_no: str) -> Column:
+def typed_form(batch_no: str) -> Column:
     """A batch number without the differences that typing makes: case and spaces."""
     return F.upper(F.replace(F.col(batch_no), F.lit(" "), F.lit("")))
 
@@ -27,14 +27,14 @@ def unmatched_line_causes(t: Tables) -> DataFrame:
     different batch keys among the lines, so a batch on many lines is looked up once.
     """
     lines = unmatched_sale_items(t).select("sale_item_id", "sale_id", *reversed(BATCH_KEY))
-    batches = t.purchase_stock.select(*BATCH_KEY).distinct().withColumn("form", _form("batch_no"))
+    batches = t.purchase_stock.select(*BATCH_KEY).distinct().withColumn("form", typed_form("batch_no"))
     exact = batches.select(*BATCH_KEY, F.lit(True).alias("is_exact"))
     same_medicine = batches.groupBy("form", "medicine_id").agg(F.min("batch_no").alias("form_batch"))
     # Asked only where the line's own medicine has no such batch, so the lowest is another medicine's.
     any_medicine = (batches.where("medicine_id is not null").groupBy("form")
                     .agg(F.min(F.struct("medicine_id", "batch_no")).alias("other")))
     purchased = batches.select("medicine_id", F.lit(True).alias("is_purchased")).distinct()
-    found = (lines.select(*BATCH_KEY).dropna().distinct().withColumn("form", _form("batch_no"))
+    found = (lines.select(*BATCH_KEY).dropna().distinct().withColumn("form", typed_form("batch_no"))
              .join(exact, BATCH_KEY, "left")
              .join(same_medicine, ["form", "medicine_id"], "left")
              .join(any_medicine, "form", "left")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.measures import dbl, gross, pct
+from shelflife.functions.measures import dbl, gross, pct, ratio
 from shelflife.sources.tables import Tables
 
 BATCH_KEY = ["batch_no", "medicine_id"]
@@ -121,6 +121,32 @@ def discount_margin_flags(t: Tables, min_discount_pct: float = 5,
             .orderBy(*_discount_order()))
 
 
+def discount_effect(t: Tables) -> DataFrame:
+    """Per medicine, lines sold with and without a discount: how many, their mean units and mean profit.
+
+    Counts lines with a price and units above 0. Profit is net of the discount and costs a line at
+    the mean purchase price of its batch; lines without such a price stay out of the mean profit.
+    Lines are summed per batch before they meet its price.
+    """
+    is_discounted = F.coalesce(F.col("discount_amount") > 0, F.lit(False))
+    lines = (t.pharmacy_sale_item.where("medicine_id is not null and selling_price is not null and sold_quantity > 0")
+             .groupBy(*BATCH_KEY, is_discounted.alias("is_discounted"))
+             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("sold_quantity").alias("units"),
+                  dbl(F.sum(gross() - F.when(is_discounted, F.col("discount_amount")).otherwise(0))).alias("takings")))
+    costs = t.purchase_stock.groupBy(*BATCH_KEY).agg(F.avg(dbl("purchase_price")).alias("unit_cost")).where("unit_cost is not null")
+    costed = lines.join(costs, BATCH_KEY, "left").withColumn("profit", F.col("takings") - F.col("unit_cost") * F.col("units"))
+
+    def total(column, discounted: bool):
+        return F.sum(F.when(F.col("is_discounted") == discounted, column))
+
+    kinds = {"discounted": True, "full_price": False}
+    has_cost = F.when(F.col("profit").isNotNull(), F.col("n_lines"))
+    return costed.groupBy("medicine_id").agg(
+        *[F.coalesce(total(F.col("n_lines"), kind), F.lit(0)).alias(f"{name}_lines") for name, kind in kinds.items()],
+        *[ratio(total(F.col("units"), kind), total(F.col("n_lines"), kind)).alias(f"{name}_units_per_line") for name, kind in kinds.items()],
+        *[ratio(total(F.col("profit"), kind), total(has_cost, kind)).alias(f"{name}_profit_per_line") for name, kind in kinds.items()])
+
+
 def margin_by_medicine_id(t: Tables) -> DataFrame:
     """Batch-costed margin % per line medicine_id (no catalogue join)."""
     return costed_by_medicine(t).select("medicine_id", pct("profit", "gross").alias("margin_pct"))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.operators import (approx, baskets, checks, customers, fifo, insights, linkage, margin,
-                                 planning, revenue, segments, stock, stockouts, substitutes, suppliers, times)
+                                 planning, revenue, segments, sequences, stock, stockouts, substitutes, suppliers, times,
+                                 tracing)
 from shelflife.plans import export, orders, quality, refresh
 from shelflife.session import shared_root, table_database
 from shelflife.sources import catalog
@@ -491,6 +492,22 @@ def customer_segments(spark: SparkSession, path: str) -> DataFrame:
     return segments.customer_segments(features, _data_folder(spark, "customer_segments", path), MODEL_SEED)
 
 
+def purchase_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return sequences.purchase_sequences(load_tables(spark, path))
+
+
+def batch_customer_trace(spark: SparkSession, path: str) -> DataFrame:
+    return tracing.batch_customer_trace(load_tables(spark, path))
+
+
+def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return tracing.stock_reconciliation(load_tables(spark, path))
+
+
+def discount_effect(spark: SparkSession, path: str) -> DataFrame:
+    return margin.discount_effect(load_tables(spark, path))
+
+
 def plain_sql() -> dict[str, str]:
     """Plain SQL of each job with its standard parameters, for cross-checking in another
     engine over views named after the raw tables."""
