@@ -15,4 +15,5 @@ def at_most(rows: DataFrame, key: str, most: int, group: str | None = None) -> D
     if group is None:
         return rows.where(share < min(1.0, most / max(1, rows.count())))
     sizes = rows.groupBy(group).agg((F.lit(most) / F.count(F.lit(1))).alias("sample_share"))
-    return rows.join(sizes, group).where(share < F.col("sample_share")).drop("sample_share")
+    # One small row per group goes to the rows, which stay where they are. Whoever samples by group keeps a model of each.
+    return rows.join(F.broadcast(sizes), group).where(share < F.col("sample_share")).drop("sample_share")

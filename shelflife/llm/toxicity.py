@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from shelflife.llm.storage import staged
 
 EXAMPLES = 8_000
+# Of 32 settings, these gave examples the least log loss when all other examples voted on them.
 NEIGHBOURS = 15
 DENSITY = 12
 WORDING = 0.3
 COMMON = 16
+BLOCK = 16
+ROUNDING = 1e-5
+VOTES = np.linspace(0, 1, 11)
+PRIOR = 10
 LEAST_Z = 5.0
 _WORD = re.compile(r"[^\W\d_]+")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
@@ -47,41 +52,60 @@ def word_terms(word: str) -> list[str]:
     return [word[:n] for n in range(3, min(len(word), 8) + 1)] + [word] * (not 3 <= len(word) <= 8)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class ExampleIndex:
     """Labelled examples as unit vectors in an inverted index.
 
     A vector has two parts. One is the TF-IDF of all words. The other, of more weight, is how
     dense the telling ``terms`` are, those that toxic examples use far more often than others.
+    Examples lie in blocks, whose largest weights tell which blocks a search can skip.
     ``words`` has each example's different words, parted by spaces, and their counts.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, words: list[tuple[str, np.ndarray]], terms: list[str], frequencies: np.ndarray):
-        self.ids, self.labels = ids, labels.astype(float)
+        self.ids, self.labels, self.chances = ids, labels.astype(float), VOTES
         self.terms = {t: i for i, t in enumerate(terms)}
         used = Counter(w for own, _ in words for w in own.split())
         self.words = {w: i for i, w in enumerate(used, len(terms) + 1)}
         often = np.concatenate([np.maximum(frequencies, 1), [1], np.fromiter(used.values(), float, len(used))])
         self.rarity = np.log(max(1, len(ids)) / often) + 1
         self.known: dict[str, tuple[int | None, tuple[int, ...]]] = {}
+        # Texts with the same most frequent word are mostly in one language, so they share blocks.
+        usual = [max(zip(counts.tolist(), own.split()), default=(0, ""))[1] for own, counts in words]
         vectors = [self.vector(dict(zip(own.split(), counts.tolist()))) for own, counts in words]
         self.known = {}
+        loudness = [float(weight[1:][place[1:] < len(terms)].sum()) for place, weight in vectors]
+        order = sorted(range(len(ids)), key=lambda i: (usual[i], loudness[i], i))
+        self.ids, self.labels, vectors = self.ids[order], self.labels[order], [vectors[i] for i in order]
         place = np.concatenate([v[0] for v in vectors] or [np.empty(0, np.int64)])
         example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(v[0]) for v in vectors])
         weight = np.concatenate([v[1] for v in vectors] or [np.empty(0, np.float32)])
         silent = np.bincount(example[place < len(terms)], minlength=len(ids)) == 0
         self.silent_share = float((self.labels[silent].sum() + self.labels.mean()) / (silent.sum() + 1)) if len(ids) else 0.0
         # What many examples have is a full row, the rest a list of the examples that have it.
-        sizes = np.bincount(place, minlength=len(often))
-        common = np.flatnonzero(sizes * COMMON > len(ids))
+        self.blocks = -(-len(ids) // BLOCK)
+        common = np.flatnonzero(np.bincount(place, minlength=len(often)) * COMMON > len(ids))
         self.rows = np.full(len(often), -1)
         self.rows[common] = np.arange(len(common))
-        full = self.rows[place] >= 0
-        self.full = np.zeros((len(common), len(ids)), np.float32)
-        self.full[self.rows[place[full]], example[full]] = weight[full]
-        order = np.flatnonzero(~full)[np.argsort(place[~full], kind="stable")]
-        self.examples, self.weights = example[order], weight[order]
-        self.sizes = np.where(self.rows < 0, sizes, 0)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        is_full = self.rows[place] >= 0
+        full = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        full[self.rows[place[is_full]], example[is_full]] = weight[is_full]
+        self.full = full.reshape(len(common), self.blocks, BLOCK)
+        self.full_most = self.full.max(axis=2, initial=0)
+        kept = np.flatnonzero(~is_full)[np.argsort(place[~is_full], kind="stable")]
+        self.examples, self.weights = example[kept], weight[kept]
+        # A list is cut into runs, one for each block that it touches, each with its largest weight.
+        run = place[kept] * max(1, self.blocks) + self.examples // BLOCK
+        self.run_starts = np.flatnonzero(np.diff(run, prepend=-1))
+        self.run_sizes = np.diff(self.run_starts, append=len(run))
+        self.run_blocks = self.examples[self.run_starts] // BLOCK
+        self.run_most = np.maximum.reduceat(self.weights, self.run_starts) if len(run) else self.weights
+        self.runs = np.bincount(place[kept[self.run_starts]], minlength=len(often))
+        self.first_runs = np.cumsum(self.runs) - self.runs
 
     def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Place numbers and weights, of length 1 together, of a text with these words.
@@ -110,29 +134,84 @@ class ExampleIndex:
         weight = np.concatenate([density / np.linalg.norm(density), wording])
         return place, (weight / np.linalg.norm(weight)).astype(np.float32)
 
-    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the ``k`` most similar of all examples; ties go to the first."""
-        rows, sizes = self.rows[places], self.sizes[places]
-        cosines = weights[rows >= 0] @ self.full[rows[rows >= 0]]
-        entry = np.repeat(self.starts[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        cosines = cosines + np.bincount(self.examples[entry], np.repeat(weights, sizes) * self.weights[entry], len(self.ids))
-        able = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k]) if len(cosines) > k else np.arange(len(cosines))
-        best = able[np.lexsort((able, -cosines[able]))][:k]
-        return best, cosines[best]
+    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Numbers and cosines of the ``k`` most similar examples, ties to the first, and how many blocks were compared.
+
+        The largest weights of a block bound its cosines. Blocks are compared from the highest
+        bound down, until none left can reach the ``k``-th best cosine.
+        """
+        rows = self.rows[places]
+        full, full_weights = rows[rows >= 0], weights[rows >= 0]
+        run = _ranges(self.first_runs[places], self.runs[places])
+        run_weights = np.repeat(weights, self.runs[places])
+        bounds = full_weights @ self.full_most[full] + np.bincount(self.run_blocks[run], run_weights * self.run_most[run], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        best, cosines, done, step, least = np.empty(0, np.int64), np.empty(0), 0, -(-k // BLOCK) + 1, -np.inf
+        while done < self.blocks and bounds[order[done]] >= least:
+            chosen = order[done:done + step]
+            chosen = np.sort(chosen[bounds[chosen] >= least])
+            place = np.full(self.blocks, -1)
+            place[chosen] = np.arange(len(chosen))
+            own = place[self.run_blocks[run]] >= 0
+            starts, sizes = self.run_starts[run[own]], self.run_sizes[run[own]]
+            entry = _ranges(starts, sizes)
+            example = self.examples[entry]
+            found = np.bincount(place[example // BLOCK] * BLOCK + example % BLOCK, np.repeat(run_weights[own], sizes) * self.weights[entry], len(chosen) * BLOCK)
+            found = found + np.tensordot(full_weights, self.full[np.ix_(full, chosen)], 1).ravel()
+            numbers = (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            best = np.concatenate([best, numbers[numbers < len(self.ids)]])
+            cosines = np.concatenate([cosines, found[numbers < len(self.ids)]])
+            top = np.lexsort((best, -cosines))[:k]
+            best, cosines = best[top], cosines[top]
+            done += len(chosen)
+            step *= 4
+            if len(best) == k:
+                least = cosines[-1] - ROUNDING
+        return best, cosines, done
+
+    def vote(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, but: int | None = None) -> tuple[float, list[int]]:
+        """Share of toxic ones among the nearest examples other than ``but``, and the ids of the toxic ones.
+
+        Neighbours vote by closeness: the weight falls with one less the cosine.
+        """
+        found, cosines, _ = self.nearest(places, weights, k + (but is not None))
+        if but is not None:
+            others = self.ids[found] != but
+            found, cosines = found[others][:k], cosines[others][:k]
+        votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
+        share = votes @ self.labels[found] / max(votes.sum(), 1e-9)
+        return float(min(1.0, max(0.0, share))), [int(i) for i in self.ids[found[self.labels[found] > 0]]]
 
     def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the examples that speak for it.
 
-        Neighbours vote by closeness: the weight falls with one less the cosine. A text that has
-        no word of any example gets the share of toxic ones among examples without telling terms.
+        A text that has no word of any example gets the share of toxic ones among examples without
+        telling terms.
         """
         places, weights = self.vector(text_words(text))
         if len(places) < 2 or not len(self.ids):
             return self.silent_share, []
-        places, cosines = self.nearest(places, weights, k)
-        votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
-        score = votes @ self.labels[places] / votes.sum()
-        return float(min(1.0, max(0.0, score))), [int(i) for i in self.ids[places[self.labels[places] > 0]]]
+        share, evidence = self.vote(places, weights, k)
+        return float(np.interp(share, VOTES, self.chances)), evidence
+
+
+def calibrated_chances(index: ExampleIndex, examples: DataFrame) -> np.ndarray:
+    """How often examples (doc_id, text, label) are toxic for each share of votes in ``VOTES``.
+
+    Each example is voted on by all others. Shares that few examples got stay near the share itself.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            vectors = [shared.value.vector(text_words(t)) for t in rows["text"]]
+            shares = [shared.value.vote(*v, but=i)[0] if len(v[0]) > 1 else None for i, v in zip(rows["doc_id"], vectors)]
+            yield pd.DataFrame({"share": pd.Series(shares, dtype=float), "label": rows["label"]}).dropna()
+
+    seen = (examples.mapInPandas(vote, "share double, label int").groupBy(F.round(F.col("share") * (len(VOTES) - 1)).cast("int").alias("place"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).toPandas())
+    n, toxic = (np.bincount(seen["place"], seen[c], len(VOTES)) for c in ("n", "toxic"))
+    return np.maximum.accumulate((toxic + PRIOR * VOTES) / (n + PRIOR))
 
 
 def example_index(examples: DataFrame) -> ExampleIndex:
@@ -165,14 +244,17 @@ def example_index(examples: DataFrame) -> ExampleIndex:
 
     counted = rows.mapInPandas(count, "doc_id long, label int, words string, counts array<int>").orderBy("doc_id").toPandas()
     words = [(w, np.asarray(n, np.int32)) for w, n in zip(counted["words"], counted.pop("counts"))]
-    return ExampleIndex(counted["doc_id"].to_numpy(), counted["label"].to_numpy(), words, list(kept["term"]), kept["n"].to_numpy())
+    index = ExampleIndex(counted["doc_id"].to_numpy(), counted["label"].to_numpy(), words, list(kept["term"]), kept["n"].to_numpy())
+    index.chances = calibrated_chances(index, rows)
+    return index
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7) -> DataFrame:
     """Add score (0 to 1), predicted (1 from ``threshold`` on) and evidence to every row of ``docs``.
 
     ``evidence`` lists the doc_ids of the toxic examples nearest to the text. Only the whole
-    ``text`` counts; null is scored as empty. Columns with these names are replaced.
+    ``text`` counts; null is scored as empty, and rows with the same text score the same. No rows
+    give none. Columns with these names are replaced, all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -17,7 +17,7 @@ from shelflife.llm.mixing import mixed_sources
 from shelflife.llm.packing import best_fit_slots, packed_sequences
 from shelflife.llm.threads import linked_conversations
 from shelflife.llm.token_files import POINT_STEPS, Coder, read_token_files, shares, write_token_files
-from shelflife.llm.toxicity import example_index, text_words, word_terms
+from shelflife.llm.toxicity import ExampleIndex, example_index, text_words, with_toxicity, word_terms
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 DOCS = [(3, "Some words, and a line.\nAnother one!", "b"), (1, None, "a"), (2, "", None), (9, "Some words, and a line.\nAnother one!", "b"),
@@ -128,6 +128,44 @@ def test_toxicity_compares_texts_without_telling_words(spark):
     assert index.score("") == index.score("xyz") == (index.silent_share, [])
 
 
+def test_nearest_examples_equal_brute_force_and_skip_blocks(spark):
+    # Invented texts: each of four languages has its own made-up words, and some texts occur twice.
+    rng = random.Random(11)
+    texts = [" ".join(f"{'abcd'[i % 4]}{rng.choice('eiou')}{rng.choice('klmnrst')}{rng.choice('aeiou')}" for _ in range(rng.randint(1, 30))) for i in range(700)]
+    texts[600:620] = texts[:20]
+    words = [text_words(t) for t in texts]
+    index = ExampleIndex(np.arange(700), np.arange(700) % 3 == 0, [(" ".join(w), np.array(list(w.values()))) for w in words], ["aek", "bil"], np.array([40, 50]))
+    vectors = [dict(zip(*map(np.ndarray.tolist, index.vector(w)))) for w in words]
+    compared = 0
+    for text in ["", "unknown", *texts[590:610], *(f"{t} new {u}" for t, u in zip(texts[:9], texts[1:]))]:
+        places, weights = index.vector(text_words(text))
+        own = dict(zip(places.tolist(), weights.tolist()))
+        cosines = np.array([sum(w * v.get(p, 0) for p, w in own.items()) for v in vectors])
+        best, found, blocks = index.nearest(places, weights, 15)
+        assert len(set(best)) == 15 and np.allclose(found, np.sort(cosines)[:-16:-1], atol=1e-5)
+        assert np.allclose(cosines[index.ids[best]], found, atol=1e-5)
+        compared += blocks if text in texts else 0
+    assert compared < 20 * index.blocks / 2
+
+
+def test_votes_become_the_share_of_toxic_examples(spark):
+    # Invented texts: a third of those that read alike are toxic.
+    rows = [(i, f"the same words again {i}", int(i % 3 == 0)) for i in range(150)]
+    index = example_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert abs(index.score("the same words again")[0] - 1 / 3) < 0.12
+    assert (np.diff(index.chances) >= 0).all()
+
+
+@pytest.mark.parametrize("known", [[], [(1, None, 1)], [(1, "", 0), (1, "", 0)], [(1, "one", 1), (1, "one", 1), (2, "two", None)]])
+def test_toxicity_of_odd_tables(spark, known):
+    index = example_index(spark.createDataFrame(known, "doc_id long, text string, label int"))
+    docs = spark.createDataFrame([(1, None, "a", 0.5), (1, None, "a", 0.5), (2, "", "b", None), (3, "one " * 300_000, "c", 1.0)], "doc_id long, text string, evidence string, score double")
+    found = with_toxicity(docs.withColumn("toxicity", F.lit(3)), index).collect()
+    assert [r["doc_id"] for r in found] == [1, 1, 2, 3] and all(0 <= r["score"] <= 1 and r["toxicity"] == 3 for r in found)
+    assert found[0] == found[1] and found[0]["score"] == found[2]["score"]
+    assert with_toxicity(docs.limit(0), index).count() == 0
+
+
 def test_toxicity_reads_whole_words_in_any_script(spark):
     # Invented texts and labels.
     known = [(1, "冷蔵庫の牛乳は昨日から腐っています", 1), (2, "川に沿って歩きました", 0), (3, "The train left", 0)]
