@@ -8,7 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm.storage import staged
@@ -19,7 +20,7 @@ NEIGHBOURS = 15
 DENSITY = 12
 WORDING = 0.3
 COMMON = 16
-BLOCK = 16
+BLOCK = 64
 ROUNDING = 1e-5
 VOTES = np.linspace(0, 1, 11)
 PRIOR = 10
@@ -67,7 +68,7 @@ class ExampleIndex:
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, words: list[tuple[str, np.ndarray]], terms: list[str], frequencies: np.ndarray):
-        self.ids, self.labels, self.chances = ids, labels.astype(float), VOTES
+        self.ids, self.labels, self.chances, self.shared = ids, labels.astype(float), VOTES, None
         self.terms = {t: i for i, t in enumerate(terms)}
         used = Counter(w for own, _ in words for w in own.split())
         self.words = {w: i for i, w in enumerate(used, len(terms) + 1)}
@@ -94,18 +95,21 @@ class ExampleIndex:
         is_full = self.rows[place] >= 0
         full = np.zeros((len(common), self.blocks * BLOCK), np.float32)
         full[self.rows[place[is_full]], example[is_full]] = weight[is_full]
-        self.full = full.reshape(len(common), self.blocks, BLOCK)
-        self.full_most = self.full.max(axis=2, initial=0)
+        full = full.reshape(len(common), self.blocks, BLOCK)
+        self.full, self.full_most = np.ascontiguousarray(full.transpose(1, 0, 2)), full.max(axis=2, initial=0)
         kept = np.flatnonzero(~is_full)[np.argsort(place[~is_full], kind="stable")]
         self.examples, self.weights = example[kept], weight[kept]
-        # A list is cut into runs, one for each block that it touches, each with its largest weight.
-        run = place[kept] * max(1, self.blocks) + self.examples // BLOCK
-        self.run_starts = np.flatnonzero(np.diff(run, prepend=-1))
-        self.run_sizes = np.diff(self.run_starts, append=len(run))
-        self.run_blocks = self.examples[self.run_starts] // BLOCK
-        self.run_most = np.maximum.reduceat(self.weights, self.run_starts) if len(run) else self.weights
-        self.runs = np.bincount(place[kept[self.run_starts]], minlength=len(often))
-        self.first_runs = np.cumsum(self.runs) - self.runs
+        self.sizes = np.bincount(place[kept], minlength=len(often))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "shared": None}
+
+    def sent_to_tasks(self, spark: SparkSession) -> Broadcast:
+        """The index for the tasks of ``spark``. It is sent once, so that no worker holds two."""
+        if self.shared is None:
+            self.shared = spark.sparkContext.broadcast(self)
+        return self.shared
 
     def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Place numbers and weights, of length 1 together, of a text with these words.
@@ -137,37 +141,39 @@ class ExampleIndex:
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Numbers and cosines of the ``k`` most similar examples, ties to the first, and how many blocks were compared.
 
-        The largest weights of a block bound its cosines. Blocks are compared from the highest
-        bound down, until none left can reach the ``k``-th best cosine.
+        Short lists are added up whole. For the common terms, the largest weights of a block bound
+        what they can add. The blocks with the highest bounds are compared first, then those whose
+        bound reaches the ``k``-th best cosine found there.
         """
-        rows = self.rows[places]
+        rows, sizes = self.rows[places], self.sizes[places]
         full, full_weights = rows[rows >= 0], weights[rows >= 0]
-        run = _ranges(self.first_runs[places], self.runs[places])
-        run_weights = np.repeat(weights, self.runs[places])
-        bounds = full_weights @ self.full_most[full] + np.bincount(self.run_blocks[run], run_weights * self.run_most[run], self.blocks)
-        order = np.argsort(-bounds, kind="stable")
-        best, cosines, done, step, least = np.empty(0, np.int64), np.empty(0), 0, -(-k // BLOCK) + 1, -np.inf
-        while done < self.blocks and bounds[order[done]] >= least:
-            chosen = order[done:done + step]
-            chosen = np.sort(chosen[bounds[chosen] >= least])
-            place = np.full(self.blocks, -1)
-            place[chosen] = np.arange(len(chosen))
-            own = place[self.run_blocks[run]] >= 0
-            starts, sizes = self.run_starts[run[own]], self.run_sizes[run[own]]
-            entry = _ranges(starts, sizes)
-            example = self.examples[entry]
-            found = np.bincount(place[example // BLOCK] * BLOCK + example % BLOCK, np.repeat(run_weights[own], sizes) * self.weights[entry], len(chosen) * BLOCK)
-            found = found + np.tensordot(full_weights, self.full[np.ix_(full, chosen)], 1).ravel()
-            numbers = (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            best = np.concatenate([best, numbers[numbers < len(self.ids)]])
-            cosines = np.concatenate([cosines, found[numbers < len(self.ids)]])
-            top = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[top], cosines[top]
-            done += len(chosen)
-            step *= 4
-            if len(best) == k:
-                least = cosines[-1] - ROUNDING
-        return best, cosines, done
+        entry = _ranges(self.starts[places], sizes)
+        rare = np.bincount(self.examples[entry], np.repeat(weights, sizes) * self.weights[entry], self.blocks * BLOCK).astype(float).reshape(-1, BLOCK)
+        bounds = rare.max(axis=1) + full_weights @ self.full_most[full]
+
+        def cosines_in(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = np.concatenate([rare[b] + full_weights @ self.full[b][full] for b in blocks])
+            numbers = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            return numbers[numbers < len(self.ids)], found[numbers < len(self.ids)]
+
+        first = np.argsort(-bounds, kind="stable")[:-(-k // BLOCK) + 1]
+        best, cosines = self._closest(*cosines_in(first), k)
+        able = bounds >= (cosines[-1] - ROUNDING if len(best) == k else -np.inf)
+        able[first] = False
+        rest = np.flatnonzero(able)
+        if len(rest):
+            more, found = cosines_in(rest)
+            best, cosines = self._closest(np.concatenate([best, more]), np.concatenate([cosines, found]), k)
+        return best, cosines, len(first) + len(rest)
+
+    @staticmethod
+    def _closest(numbers: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` highest cosines, ties to the lowest number."""
+        if len(numbers) > k:
+            able = cosines >= np.partition(cosines, -k)[-k]
+            numbers, cosines = numbers[able], cosines[able]
+        top = np.lexsort((numbers, -cosines))[:k]
+        return numbers[top], cosines[top]
 
     def vote(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, but: int | None = None) -> tuple[float, list[int]]:
         """Share of toxic ones among the nearest examples other than ``but``, and the ids of the toxic ones.
@@ -200,7 +206,7 @@ def calibrated_chances(index: ExampleIndex, examples: DataFrame) -> np.ndarray:
 
     Each example is voted on by all others. Shares that few examples got stay near the share itself.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(index)
+    shared = index.sent_to_tasks(examples.sparkSession)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -256,10 +262,11 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7)
     ``text`` counts; null is scored as empty, and rows with the same text score the same. No rows
     give none. Columns with these names are replaced, all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared, chances = index.sent_to_tasks(docs.sparkSession), index.chances
 
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
+        shared.value.chances = chances  # counted after the index was sent
         return pd.DataFrame([shared.value.score(t or "") for t in texts], columns=["score", "evidence"])
 
     docs = docs.drop("score", "predicted", "evidence")
