@@ -21,6 +21,8 @@ DENSITY = 12
 WORDING = 0.3
 COMMON = 16
 BLOCK = 64
+# Texts that are compared with a block at once.
+TOGETHER = 128
 ROUNDING = 1e-5
 VOTES = np.linspace(0, 1, 11)
 PRIOR = 10
@@ -138,67 +140,88 @@ class ExampleIndex:
         weight = np.concatenate([density / np.linalg.norm(density), wording])
         return place, (weight / np.linalg.norm(weight)).astype(np.float32)
 
-    def nearest(self, places: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Numbers and cosines of the ``k`` most similar examples, ties to the first, and how many blocks were compared.
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """For each vector the numbers and cosines of its ``k`` most similar examples, ties to the first, and how many blocks were compared.
 
         Short lists are added up whole. For the common terms, the largest weights of a block bound
         what they can add. The blocks with the highest bounds are compared first, then those whose
-        bound reaches the ``k``-th best cosine found there.
+        bound reaches the ``k``-th best cosine found there. A block meets all vectors that need it
+        at once. The cosines of the best are then added up anew, so they don't depend on the other vectors.
         """
-        rows, sizes = self.rows[places], self.sizes[places]
-        full, full_weights = rows[rows >= 0], weights[rows >= 0]
-        entry = _ranges(self.starts[places], sizes)
-        rare = np.bincount(self.examples[entry], np.repeat(weights, sizes) * self.weights[entry], self.blocks * BLOCK).astype(float).reshape(-1, BLOCK)
-        bounds = rare.max(axis=1) + full_weights @ self.full_most[full]
-
-        def cosines_in(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found = np.concatenate([rare[b] + full_weights @ self.full[b][full] for b in blocks])
-            numbers = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            return numbers[numbers < len(self.ids)], found[numbers < len(self.ids)]
-
-        first = np.argsort(-bounds, kind="stable")[:-(-k // BLOCK) + 1]
-        best, cosines = self._closest(*cosines_in(first), k)
-        able = bounds >= (cosines[-1] - ROUNDING if len(best) == k else -np.inf)
-        able[first] = False
-        rest = np.flatnonzero(able)
-        if len(rest):
-            more, found = cosines_in(rest)
-            best, cosines = self._closest(np.concatenate([best, more]), np.concatenate([cosines, found]), k)
-        return best, cosines, len(first) + len(rest)
+        if not vectors:
+            return []
+        rare = np.zeros((len(vectors), self.blocks * BLOCK))
+        common = np.zeros((len(vectors), len(self.full_most)), np.float32)
+        for i, (places, weights) in enumerate(vectors):
+            rows, sizes = self.rows[places], self.sizes[places]
+            common[i, rows[rows >= 0]] = weights[rows >= 0]
+            entry = _ranges(self.starts[places], sizes)
+            rare[i] = np.bincount(self.examples[entry], np.repeat(weights, sizes) * self.weights[entry], rare.shape[1])
+        rare[:, len(self.ids):] = -np.inf
+        rare = rare.reshape(len(vectors), self.blocks, BLOCK)
+        bounds = rare.max(axis=2) + common @ self.full_most
+        cosines = np.full(rare.shape, -np.inf, np.float32)
+
+        def compare(needed: np.ndarray) -> None:
+            for block in np.flatnonzero(needed.any(axis=0)):
+                own = np.flatnonzero(needed[:, block])
+                cosines[own, block] = rare[own, block] + common[own] @ self.full[block]
+
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1, kind="stable")[:, :-(-k // BLOCK) + 1], True, axis=1)
+        compare(first)
+        able = ~first & (bounds >= self._least(cosines[first].reshape(len(vectors), -1), k)[:, None] - ROUNDING)
+        compare(able)
+        cosines, rare = cosines.reshape(len(vectors), -1), rare.reshape(len(vectors), -1)
+        least = np.maximum(self._least(cosines, k) - 2 * ROUNDING, np.finfo(np.float32).min)
+        found = []
+        for i, (places, weights) in enumerate(vectors):
+            numbers = np.flatnonzero(cosines[i] >= least[i])
+            rows = self.rows[places]
+            shared = self.full[numbers // BLOCK, rows[rows >= 0][:, None], numbers % BLOCK]
+            exact = rare[i, numbers] + (shared * weights[rows >= 0].astype(float)[:, None]).sum(axis=0)
+            top = np.lexsort((numbers, -exact))[:k]
+            found.append((numbers[top], exact[top], int(first[i].sum() + able[i].sum())))
+        return found
 
     @staticmethod
-    def _closest(numbers: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` highest cosines, ties to the lowest number."""
-        if len(numbers) > k:
-            able = cosines >= np.partition(cosines, -k)[-k]
-            numbers, cosines = numbers[able], cosines[able]
-        top = np.lexsort((numbers, -cosines))[:k]
-        return numbers[top], cosines[top]
-
-    def vote(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, but: int | None = None) -> tuple[float, list[int]]:
-        """Share of toxic ones among the nearest examples other than ``but``, and the ids of the toxic ones.
-
-        Neighbours vote by closeness: the weight falls with one less the cosine.
-        """
-        found, cosines, _ = self.nearest(places, weights, k + (but is not None))
-        if but is not None:
-            others = self.ids[found] != but
-            found, cosines = found[others][:k], cosines[others][:k]
-        votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
-        share = votes @ self.labels[found] / max(votes.sum(), 1e-9)
-        return float(min(1.0, max(0.0, share))), [int(i) for i in self.ids[found[self.labels[found] > 0]]]
+    def _least(cosines: np.ndarray, k: int) -> np.ndarray:
+        """The ``k``-th highest number of each row; less than any, if there are fewer."""
+        return np.partition(cosines, -k, axis=1)[:, -k] if cosines.shape[1] >= k else np.full(len(cosines), -np.inf)
 
-    def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
-        """Chance that the text is toxic, and the examples that speak for it.
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, but: list[int] | None = None) -> list[tuple[float, list[int]]]:
+        """For each vector the share of toxic ones among its nearest examples, and the ids of the toxic ones.
+
+        Neighbours vote by closeness: the weight falls with one less the cosine. The example that
+        ``but`` names for a vector has no vote.
+        """
+        shares = []
+        for i, (found, cosines, _) in enumerate(self.nearest(vectors, k + (but is not None))):
+            if but is not None:
+                others = self.ids[found] != but[i]
+                found, cosines = found[others][:k], cosines[others][:k]
+            votes = 1 / (0.02 + np.maximum(0, 1 - cosines))
+            share = votes @ self.labels[found] / max(votes.sum(), 1e-9)
+            shares.append((float(min(1.0, max(0.0, share))), [int(i) for i in self.ids[found[self.labels[found] > 0]]]))
+        return shares
+
+    def scores(self, texts: list[str], k: int = NEIGHBOURS) -> list[tuple[float, list[int]]]:
+        """For each text the chance that it is toxic, and the examples that speak for it.
 
         A text that has no word of any example gets the share of toxic ones among examples without
         telling terms.
         """
-        places, weights = self.vector(text_words(text))
-        if len(places) < 2 or not len(self.ids):
-            return self.silent_share, []
-        share, evidence = self.vote(places, weights, k)
-        return float(np.interp(share, VOTES, self.chances)), evidence
+        scores: list[tuple[float, list[int]]] = [(self.silent_share, [])] * len(texts)
+        for first in range(0, len(texts) if len(self.ids) else 0, TOGETHER):
+            vectors = [(i, self.vector(text_words(t))) for i, t in enumerate(texts[first:first + TOGETHER], first)]
+            known = [(i, v) for i, v in vectors if len(v[0]) > 1]
+            for (i, _), (share, evidence) in zip(known, self.votes([v for _, v in known], k)):
+                scores[i] = float(np.interp(share, VOTES, self.chances)), evidence
+        return scores
+
+    def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[int]]:
+        """The chance and examples of one text."""
+        return self.scores([text], k)[0]
 
 
 def calibrated_chances(index: ExampleIndex, examples: DataFrame) -> np.ndarray:
@@ -210,9 +233,12 @@ def calibrated_chances(index: ExampleIndex, examples: DataFrame) -> np.ndarray:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            vectors = [shared.value.vector(text_words(t)) for t in rows["text"]]
-            shares = [shared.value.vote(*v, but=i)[0] if len(v[0]) > 1 else None for i, v in zip(rows["doc_id"], vectors)]
-            yield pd.DataFrame({"share": pd.Series(shares, dtype=float), "label": rows["label"]}).dropna()
+            for first in range(0, len(rows), TOGETHER):
+                own = rows.iloc[first:first + TOGETHER]
+                vectors = [shared.value.vector(text_words(t)) for t in own["text"]]
+                known = [len(v[0]) > 1 for v in vectors]
+                shares = shared.value.votes([v for v in vectors if len(v[0]) > 1], but=list(own["doc_id"][known]))
+                yield pd.DataFrame({"share": [s for s, _ in shares], "label": own["label"][known].to_numpy()}).astype({"share": float})
 
     seen = (examples.mapInPandas(vote, "share double, label int").groupBy(F.round(F.col("share") * (len(VOTES) - 1)).cast("int").alias("place"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).toPandas())
@@ -267,7 +293,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7)
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         shared.value.chances = chances  # counted after the index was sent
-        return pd.DataFrame([shared.value.score(t or "") for t in texts], columns=["score", "evidence"])
+        return pd.DataFrame(shared.value.scores([t or "" for t in texts]), columns=["score", "evidence"])
 
     docs = docs.drop("score", "predicted", "evidence")
     return (docs.withColumn("toxicity_found", score("text"))

@@ -137,11 +137,14 @@ def test_nearest_examples_equal_brute_force_and_skip_blocks(spark):
     index = ExampleIndex(np.arange(700), np.arange(700) % 3 == 0, [(" ".join(w), np.array(list(w.values()))) for w in words], ["aek", "bil"], np.array([40, 50]))
     vectors = [dict(zip(*map(np.ndarray.tolist, index.vector(w)))) for w in words]
     compared = 0
-    for text in ["", "unknown", *texts[590:610], *(f"{t} new {u}" for t, u in zip(texts[:9], texts[1:]))]:
+    asked = ["", "unknown", *texts[590:610], *(f"{t} new {u}" for t, u in zip(texts[:9], texts[1:]))]
+    together = index.nearest([index.vector(text_words(t)) for t in asked], 15)
+    for text, (best, found, blocks) in zip(asked, together):
         places, weights = index.vector(text_words(text))
         own = dict(zip(places.tolist(), weights.tolist()))
         cosines = np.array([sum(w * v.get(p, 0) for p, w in own.items()) for v in vectors])
-        best, found, blocks = index.nearest(places, weights, 15)
+        alone = index.nearest([(places, weights)], 15)[0]
+        assert (alone[0] == best).all() and (alone[1] == found).all()
         assert len(set(best)) == 15 and np.allclose(found, np.sort(cosines)[:-16:-1], atol=1e-5)
         assert np.allclose(cosines[index.ids[best]], found, atol=1e-5)
         compared += blocks if text in texts else 0
