@@ -10,6 +10,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from shelflife.llm.worker_memory import kept
+
 # Characters for which the split rules below are known to cut where the tokenizers cut.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIGNS = r"!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"
@@ -140,11 +142,6 @@ class WordEncoder:
         return flat, np.diff(ends[np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))])])
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
 def encoder(path: str) -> WordEncoder:
-    """The encoder of a vocabulary file, kept for the life of the worker process."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    """The encoder of a vocabulary file. The worker keeps it until it does other work."""
+    return kept(("encoder", path), lambda: WordEncoder(path))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.encoding import LETTERS, byte_characters
 from shelflife.llm.storage import staged
+from shelflife.llm.worker_memory import kept
 
 BLOCK_CHARACTERS = 1 << 22
 PART_CHARACTERS = 1 << 20
@@ -300,9 +301,6 @@ class Aligner:
                 "pairs": pairs // self.n_b << 32 | pairs % self.n_b, "pair_docs": pair_docs}
 
 
-_ALIGNERS: dict[tuple[str, str], Aligner] = {}
-
-
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts of consecutive documents with about ``BLOCK_CHARACTERS`` characters."""
     doc_ids, texts, size = [], [], 0
@@ -322,12 +320,11 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     """Align all texts of ``docs`` (doc_id, text), in blocks of a few million characters, and store the blocks."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = byte_file, piece_file
-        if files not in _ALIGNERS:
-            _ALIGNERS[files] = Aligner(*files)
+        aligner = kept(("aligner", files), lambda: Aligner(*files))
         numbers = itertools.count()
         for doc_ids, texts in _text_blocks(batches):
             name = f"{TaskContext.get().partitionId()}-{next(numbers)}"
-            yield pa.RecordBatch.from_pylist([_ALIGNERS[files].block(name, doc_ids, texts)], BLOCK_TYPE)
+            yield pa.RecordBatch.from_pylist([aligner.block(name, doc_ids, texts)], BLOCK_TYPE)
 
     return staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCK_SCHEMA), "aligned_blocks")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm.storage import staged
+from shelflife.llm.worker_memory import let_go
 
 EXAMPLES = 8_000
 # Of 32 settings, these gave examples the least log loss when all other examples voted on them.
@@ -232,6 +233,7 @@ def calibrated_chances(index: ExampleIndex, examples: DataFrame) -> np.ndarray:
     shared = index.sent_to_tasks(examples.sparkSession)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        let_go()
         for rows in batches:
             for first in range(0, len(rows), TOGETHER):
                 own = rows.iloc[first:first + TOGETHER]
@@ -292,6 +294,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex, threshold: float = 0.7)
 
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
+        let_go()
         shared.value.chances = chances  # counted after the index was sent
         return pd.DataFrame(shared.value.scores([t or "" for t in texts]), columns=["score", "evidence"])
 
