@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.operators import (approx, baskets, checks, customers, fifo, insights, linkage, margin,
-                                 planning, revenue, segments, sequences, stock, stockouts, substitutes, suppliers, times,
+                                 planning, policy, revenue, segments, sequences, stock, stockouts, substitutes, suppliers, times,
                                  tracing)
 from shelflife.plans import export, orders, quality, refresh
 from shelflife.session import shared_root, table_database
@@ -382,6 +382,15 @@ def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
     return stream_stock.read_stock_alerts(spark, f"{run}/table")
 
 
+def stream_expiry_alerts(spark: SparkSession, path: str) -> DataFrame:
+    run = _data_folder(spark, "stream_expiry_alerts", path)
+    landing = _landing_table(spark, "expiry_alert_moves", run, "stock_move")
+    for query in stream_stock.run_stock_pipeline(
+            read_stream(spark, path, "stock_move"), AS_OF, landing, f"{run}/table", f"{run}/checkpoint"):
+        query.awaitTermination()
+    return stream_stock.read_expiry_alerts(spark, f"{run}/table", read_table(spark, path, "purchase_stock"), AS_OF)
+
+
 def _landing_table(spark: SparkSession, job: str, run: str, raw: str) -> str:
     """The table in which ``job`` lands the raw table ``raw``.
 
@@ -471,6 +480,10 @@ def forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
     return planning.forecast_backtest(load_tables(spark, path), AS_OF)
 
 
+def reorder_policy_replay(spark: SparkSession, path: str) -> DataFrame:
+    return policy.reorder_policy_replay(load_tables(spark, path), PERIOD_START, PERIOD_END)
+
+
 def fifo_stock_costs(spark: SparkSession, path: str) -> DataFrame:
     return fifo.fifo_stock_costs(load_tables(spark, path))
 

@@ -61,6 +61,20 @@ def read_stock_alerts(spark, table: str) -> DataFrame:
     return read_current(spark, table, ["batch_no", "medicine_id"], STOCK_STATE_SCHEMA)
 
 
+def read_expiry_alerts(spark, table: str, purchases: DataFrame, as_of, days: int = 60) -> DataFrame:
+    """Batches that still hold stock and expire from ``as_of`` to ``days`` later.
+
+    Stock comes from a table kept by ``start_stock_alerts``, so a new day needs neither a new
+    stream nor the feed. A batch received more than once expires on its earliest date; batches
+    without any are left out.
+    """
+    first = F.lit(as_of).cast("date")
+    expiring = (purchases.groupBy("batch_no", "medicine_id").agg(F.min("expiry_date").alias("expiry_date"))
+                .where(F.col("expiry_date").between(first, F.date_add(first, days))))
+    return (read_stock_alerts(spark, table).where("on_hand_units > 0").join(expiring, ["batch_no", "medicine_id"])
+            .select("batch_no", "medicine_id", "expiry_date", F.datediff("expiry_date", first).alias("days_to_expiry"), "on_hand_units"))
+
+
 # Plain SQL for cross-checking in DuckDB: the per-batch totals after the whole feed.
 STOCK_ALERTS_SQL = """
 WITH once AS (
