@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARTITION_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 
 
 def finite(vector: Column) -> Column:
@@ -23,11 +25,13 @@ def matrix(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return out
 
 
-def block_pairs(left: DataFrame, right: DataFrame, pairs: int, pair_bytes: int) -> DataFrame:
-    """Join blocks that meet in (i, j), with a few pairs in each partition.
+def block_pairs(left: DataFrame, right: DataFrame, meet: Column, blocks: tuple[int, int], block_bytes: int) -> DataFrame:
+    """Join the blocks of two tables for which ``meet`` holds; ``blocks`` says how many each table has.
 
-    Python reads up to 10,000 rows at a time, so the size of a partition bounds its memory.
+    Both tables are dealt into parts, and a task pairs one part of each. The parts are written
+    once and read by every task that needs them, so the disk this takes grows with the vectors,
+    not with the pairs. The size of a part bounds a task's memory.
     """
-    parts = pairs * pair_bytes // PARTITION_BYTES + 1
-    parts = max(parts, min(pairs, left.sparkSession.sparkContext.defaultParallelism))
-    return left.repartition(parts, "i", "j").join(right.repartition(parts, "i", "j"), ["i", "j"])
+    enough = math.ceil(math.sqrt(4 * left.sparkSession.sparkContext.defaultParallelism))
+    parts = [max(1, min(n, max(enough, n * block_bytes // PART_BYTES + 1))) for n in blocks]
+    return left.repartition(parts[0]).hint("shuffle_replicate_nl").join(right.repartition(parts[1]), meet)

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,26 +76,22 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
 
     def packer(size: int):
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            block = TaskContext.get().partitionId() << 32
             for part in batches:
                 for first in range(0, len(part), size):
                     own = part.iloc[first: first + size]
                     weights = np.floor(matrix(list(own["vector"]), width) * scale).astype("<i8")
-                    yield pd.DataFrame({"block": [block], "ids": [own["vec_id"].to_numpy("<i8").tobytes()], "weights": [weights.tobytes()]})
-                    block += 1
+                    yield pd.DataFrame({"ids": [own["vec_id"].to_numpy("<i8").tobytes()], "weights": [weights.tobytes()]})
         return pack
 
-    schema = "block long, ids binary, weights binary"
+    schema = "ids binary, weights binary"
     shards = staged(rows.mapInPandas(packer(SHARD_ROWS), schema), "search_shards")
     queries = staged(rows.where("asks").coalesce(8).mapInPandas(packer(QUERY_ROWS), schema), "search_queries")
-    keys = [queries.select(F.col("block").alias("i")), shards.select(F.col("block").alias("j"))]
-    lists = [sorted(r[0] for r in key.collect()) for key in keys]
-    left = queries.select(F.col("block").alias("i"), F.explode(F.lit(lists[1]).cast("array<long>")).alias("j"), F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"))
-    right = shards.select(F.explode(F.lit(lists[0]).cast("array<long>")).alias("i"), F.col("block").alias("j"), "ids", "weights")
+    left = queries.select(F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"))
+    pairs = block_pairs(left, shards, F.lit(True), (queries.count(), shards.count()), SHARD_ROWS * (width + 1) * 8)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pairs in batches:
-            for pair in pairs.itertuples(index=False):
+        for part in batches:
+            for pair in part.itertuples(index=False):
                 ids, query_ids = np.frombuffer(pair.ids, "<i8"), np.frombuffer(pair.query_ids, "<i8")
                 shard = Shard(np.frombuffer(pair.weights, "<i8").reshape(-1, width))
                 for query_id, query in zip(query_ids, np.frombuffer(pair.query_weights, "<i8").reshape(-1, width)):
@@ -106,8 +101,6 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                     yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found][other][best], "score": scores[other][best]})
 
     merged = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    pair_bytes = (QUERY_ROWS + SHARD_ROWS) * (width + 1) * 8
-    return (block_pairs(left, right, len(lists[0]) * len(lists[1]), pair_bytes)
-            .mapInPandas(search, "query_id long, vec_id long, score long")
+    return (pairs.mapInPandas(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(merged)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -104,34 +104,35 @@ def vector_links(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
     spans = packed.select("low", "high", F.xxhash64("ids").alias("key")).toPandas().sort_values(["low", "high", "key"])
     last = np.searchsorted(spans["low"], spans["high"] + reach, side="right") - 1
-    first = np.searchsorted(np.maximum.accumulate(last), np.arange(len(spans)))
-    places = spark.createDataFrame(pd.DataFrame({"key": spans["key"], "place": np.arange(len(spans)), "first": first, "last": last}).astype("int64"),
-                                   "key long, place long, first long, last long")
+    places = spark.createDataFrame(pd.DataFrame({"key": spans["key"], "place": np.arange(len(spans)), "last": last}).astype("int64"), "key long, place long, last long")
     numbered = packed.select(F.xxhash64("ids").alias("key"), "ids", "copies", "units").join(places, "key")
-    left = numbered.select(F.col("place").alias("i"), F.explode(F.sequence("place", "last")).alias("j"), *[F.col(c).alias(f"{c}_i") for c in ("ids", "copies", "units")])
-    right = numbered.select(F.explode(F.sequence("first", "place")).alias("i"), F.col("place").alias("j"), "ids", "copies", "units")
+    left = numbered.select(F.col("place").alias("i"), "last", *[F.col(c).alias(f"{c}_i") for c in ("ids", "copies", "units")])
+    right = numbered.select(F.col("place").alias("j"), "ids", "copies", "units")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         axes = shared.value[0]
         for tiles in batches:
+            trees, ids, linked = [np.empty((2, 0), np.int64)], [], []
             for tile in tiles.itertuples(index=False):
                 ids_a, ids_b, copies_a, copies_b = (np.frombuffer(x, "<i8") for x in (tile.ids_i, tile.ids, tile.copies_i, tile.copies))
                 a, b = (np.frombuffer(x).reshape(-1, width) for x in (tile.units_i, tile.units))
                 linked_a, linked_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-                trees = [np.empty((2, 0), np.int64)]
                 for x, y in close_pairs(a, b, axes, threshold):
                     if tile.i == tile.j:
                         x, y = x[x < y], y[x < y]
                     np.add.at(linked_a, x, copies_b[y])
                     np.add.at(linked_b, y, copies_a[x])
                     trees.append(np.array(spanning_links(ids_a[x], ids_b[y])))
-                tree = spanning_links(*np.concatenate(trees, axis=1))
-                ids, linked = np.concatenate([ids_a, ids_b]), np.concatenate([linked_a, linked_b])
-                yield pd.DataFrame({"a": tree[0], "b": tree[1], "n": 0})
-                yield pd.DataFrame({"a": ids, "b": ids, "n": linked})[linked > 0]
-
-    pairs = int((last - np.arange(len(spans)) + 1).sum())
-    found = staged(block_pairs(left, right, pairs, 2 * BLOCK_ROWS * (width + 2) * 8).mapInPandas(compare, "a long, b long, n long"), "vector_links")
+                trees = [np.array(spanning_links(*np.concatenate(trees, axis=1)))]
+                ids += [ids_a[linked_a > 0], ids_b[linked_b > 0]]
+                linked += [linked_a[linked_a > 0], linked_b[linked_b > 0]]
+            yield pd.DataFrame({"a": trees[0][0], "b": trees[0][1], "n": 0})
+            if ids:
+                sums = pd.Series(np.concatenate(linked)).groupby(np.concatenate(ids)).sum()
+                yield pd.DataFrame({"a": sums.index, "b": sums.index, "n": sums.to_numpy()})
+
+    pairs = block_pairs(left, right, F.col("j").between(F.col("i"), F.col("last")), (len(spans), len(spans)), BLOCK_ROWS * (width + 2) * 8)
+    found = staged(pairs.mapInPandas(compare, "a long, b long, n long"), "vector_links")
     counts = found.where("n > 0").groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("near"))
     groups = connected_components(found.where("n = 0")).withColumnRenamed("id", "first_id")
     known = (unique.join(counts, "first_id", "left").join(groups, "first_id", "left")

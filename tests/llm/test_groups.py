@@ -5,6 +5,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from shelflife.llm import top_matches as matching
+from shelflife.llm import vector_links as linking
+from shelflife.llm.blocks import block_pairs
 from shelflife.llm.components import connected_components
 from shelflife.llm.simhash import anchors, near_duplicates, simhash
 from shelflife.llm.top_matches import top_matches
@@ -61,6 +64,24 @@ def test_top_matches_match_brute_force(spark, vectors):
         assert [(r["rank"], -r["score"], r["vec_id"]) for r in sorted(found) if r["query_id"] == q] == [(n, *b) for n, b in enumerate(best, 1)]
 
 
+def test_many_blocks_give_the_links_and_matches_of_one(spark, vectors, monkeypatch):
+    rows, asked = table(spark, vectors | ODD), F.col("vec_id") % 20 == 0
+    links, matches = set(vector_links(rows).collect()), set(top_matches(rows, asked).collect())
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(matching, "SHARD_ROWS", 16)
+    monkeypatch.setattr(matching, "QUERY_ROWS", 3)
+    assert set(vector_links(rows).collect()) == links
+    assert set(top_matches(rows, asked).collect()) == matches
+
+
+def test_blocks_are_written_once_however_many_they_meet(spark):
+    left, right = spark.range(40).withColumnRenamed("id", "i"), spark.range(40).withColumnRenamed("id", "j")
+    pairs = block_pairs(left, right, F.expr("i <= j"), (40, 40), 1 << 20)
+    assert {tuple(r) for r in pairs.collect()} == {(i, j) for j in range(40) for i in range(j + 1)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_vector_operators_take_empty_tables(spark):
     assert vector_links(table(spark, {})).count() == 0
     assert top_matches(table(spark, {}), F.lit(True)).count() == 0
