@@ -23,22 +23,24 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.encoding import LETTERS, byte_characters
 from shelflife.llm.storage import staged
-from shelflife.llm.worker_memory import kept
+from shelflife.llm.worker_memory import kept, let_go
 
 BLOCK_CHARACTERS = 1 << 22
 PART_CHARACTERS = 1 << 20
 LANE_TOKENS = 128
 LARGE_GROUP = 1 << 14
+FILE_BLOCKS = 8
+MANY = 255
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 PLAIN = re.compile(r" ?[A-Za-z]+")
 OTHER_SPACE = re.compile(r"[^\S \n]| \n|\n ")
 
 BLOCK_SCHEMA = ("block string, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-                "groups_sha256 array<string>, link_doc binary, link_pair binary, link_times binary, pairs array<long>, pair_docs array<long>")
+                "groups_sha256 array<string>, doc_pairs array<long>, link_pair binary, link_times binary, many_times array<long>, pairs array<long>, pair_docs array<long>")
 _LONGS = pa.list_(pa.int64())
 BLOCK_TYPE = pa.schema({"block": pa.string(), "doc_ids": _LONGS, "n_a": _LONGS, "n_b": _LONGS, "n_groups": _LONGS, "n_links": _LONGS,
-                        "groups_sha256": pa.list_(pa.string()), "link_doc": pa.binary(), "link_pair": pa.binary(), "link_times": pa.binary(),
-                        "pairs": _LONGS, "pair_docs": _LONGS})
+                        "groups_sha256": pa.list_(pa.string()), "doc_pairs": _LONGS, "link_pair": pa.binary(), "link_times": pa.binary(),
+                        "many_times": _LONGS, "pairs": _LONGS, "pair_docs": _LONGS})
 RESULT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -281,7 +283,11 @@ class Aligner:
             yield np.array(docs), parts
 
     def block(self, name: str, doc_ids: list[int], texts: list[str | None]) -> dict:
-        """One row of the table of blocks: figures per document, links by document and pair, and the block's pairs."""
+        """One row of the table of blocks: figures per document, links by document and pair, and the block's pairs.
+
+        ``doc_pairs`` says how many different pairs each document links. How often it links each
+        takes one byte; numbers from 255 on follow in ``many_times``.
+        """
         totals, digests = np.zeros((len(texts), 3), np.int64), [None] * len(texts)
         good, found = np.ones(len(texts), bool), []
         for docs, parts in self._parts([f" {t}" if t else "" for t in texts]):
@@ -297,7 +303,8 @@ class Aligner:
         n_links = np.bincount(link_doc, times, len(texts)).astype(np.int64)
         return {"block": name, "doc_ids": doc_ids, "n_a": totals[:, 0], "n_b": totals[:, 1], "n_groups": totals[:, 2], "n_links": n_links,
                 "groups_sha256": [d.hexdigest() if d and ok else "" for d, ok in zip(digests, good)],
-                "link_doc": link_doc.astype("<u4").tobytes(), "link_pair": link_pair.astype("<u4").tobytes(), "link_times": times.astype("<u8").tobytes(),
+                "doc_pairs": np.bincount(link_doc, minlength=len(texts)), "link_pair": link_pair.astype("<u4").tobytes(),
+                "link_times": np.minimum(times, MANY).astype("u1").tobytes(), "many_times": times[times >= MANY],
                 "pairs": pairs // self.n_b << 32 | pairs % self.n_b, "pair_docs": pair_docs}
 
 
@@ -326,7 +333,7 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
             name = f"{TaskContext.get().partitionId()}-{next(numbers)}"
             yield pa.RecordBatch.from_pylist([aligner.block(name, doc_ids, texts)], BLOCK_TYPE)
 
-    return staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCK_SCHEMA), "aligned_blocks")
+    return staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCK_SCHEMA), "aligned_blocks", FILE_BLOCKS)
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
@@ -362,8 +369,12 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     counts = _block_pairs(blocks).withColumnRenamed("pairs", "pair").join(pair_counts(blocks), "pair").select(F.col("block").alias("of_block"), "place", "documents", "best")
 
     def result(own: pa.Table, counts: pa.Table) -> pa.Table:
+        let_go()  # the vocabularies
         row = own.slice(0, 1)
-        doc, pair, times = (np.frombuffer(row[c][0].as_py(), t).astype(np.int64) for c, t in (("link_doc", "<u4"), ("link_pair", "<u4"), ("link_times", "<u8")))
+        pair, times = (np.frombuffer(row[c][0].as_py(), t).astype(np.int64) for c, t in (("link_pair", "<u4"), ("link_times", "u1")))
+        times[times == MANY] = row["many_times"][0].values.to_numpy()
+        doc_pairs = row["doc_pairs"][0].values.to_numpy()
+        doc = np.repeat(np.arange(len(doc_pairs)), doc_pairs)
         found = {c: row[c][0].values for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")}
         for name, column in (("n_best", "best"), ("count_sum", "documents")):
             values, sums = np.zeros(len(counts), np.int64), np.zeros(len(found["doc_ids"]), np.int64)

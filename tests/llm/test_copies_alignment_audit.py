@@ -151,3 +151,12 @@ def test_audit_of_documents_on_odd_rows(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert len(found) == docs.select("lang").distinct().count() * 600
     assert sum(r["kept"] + r["removed"] for r in found if r["filter_order"] == "EDCBA" and r["step"] == 1) == docs.count()
+
+
+def test_stored_blocks_keep_files_small_and_count_many_links(spark):
+    text = " ".join(["same"] * (token_alignment.BLOCK_CHARACTERS // 5 + 1))
+    docs = spark.range(9, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    blocks = aligned_blocks(docs, *[queries.tokenizer_file(f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    assert [tuple(r["many_times"]) for r in blocks.select("many_times").collect()] == [(text.count("same"),)] * 9
+    # Spark decodes up to 4096 rows of a file at once, and a block takes megabytes.
+    assert blocks.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 8
