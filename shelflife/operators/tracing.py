@@ -11,6 +11,9 @@ from shelflife.operators.checks import BATCH_KEY
 from shelflife.operators.linkage import typed_form
 from shelflife.sources.tables import Tables
 
+# A task keeps its lines in several hash tables at once, some hundred bytes a line.
+TASK_LINES = 500_000
+
 
 def batch_customer_trace(t: Tables) -> DataFrame:
     """The customers who received each batch, with their sales, units and last purchase, for recalls.
@@ -19,10 +22,13 @@ def batch_customer_trace(t: Tables) -> DataFrame:
     buyers and lines whose sale is missing are one row per batch, without customer_id.
 
     The lines move once, to their sale; copies, units per sale and the sale's customer are all settled there.
+    The number of tasks follows the number of lines, so that a task's memory doesn't.
     """
+    tasks = t.pharmacy_sale_item.count() // TASK_LINES + 1
+    tasks = max(tasks, t.pharmacy_sale_item.sparkSession.sparkContext.defaultParallelism)
     lines = (t.pharmacy_sale_item.where("batch_no is not null and medicine_id is not null")
              .select("sale_item_id", "sale_id", typed_form("batch_no").alias("batch_no"), "medicine_id", "sold_quantity")
-             .repartition("sale_id").distinct())
+             .repartition(tasks, "sale_id").distinct())
     per_sale = lines.groupBy("sale_id", *BATCH_KEY).agg(F.sum("sold_quantity").alias("units"))
     return (per_sale.join(t.pharmacy_sale.select("sale_id", "customer_id", "sale_datetime"), "sale_id", "left")
             .groupBy("batch_no", "medicine_id", "customer_id")

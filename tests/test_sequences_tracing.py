@@ -71,6 +71,14 @@ def test_trace_joins_spellings_and_counts_copies_once(spark):
         ("AB1", 1, 501, 2, 4, NOON + dt.timedelta(hours=5)), ("AB1", 1, None, 2, 9, None), ("AB1", 2, 501, 1, 6, NOON + dt.timedelta(hours=1))}
 
 
+def test_trace_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(tracing, "TASK_LINES", 2)
+    lines = [_line(i, i % 50, 1, 1, "A") for i in range(200)]
+    found = tracing.batch_customer_trace(tables_from_rows(spark, {"pharmacy_sale_item": lines}))
+    assert "hashpartitioning(sale_id#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 101), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in found.collect()] == [("A", 1, None, 50, 200, None)]
+
+
 def test_reconciliation_lists_only_batches_that_disagree(spark):
     t = tables_from_rows(spark, {
         "stock_move": [_move(1, 1, "A", "purchase", 10, 1), _move(1, 1, "A", "purchase", 99, 2), _move(2, 1, "A", "sale", 3, 1), _move(3, 2, None, "sale", 4, 1),
