@@ -160,7 +160,9 @@ def test_substitutes_share_ingredients_whatever_their_order_or_case(spark):
     assert found == [(1, 2, 2 / 3, False, 500), (3, 2, 0.5, False, 500)]
 
 
-def test_segments_follow_clear_groups_and_number_them_by_size(spark, scratch_dir):
+@pytest.mark.parametrize("first", [100_000, 45])
+def test_segments_follow_clear_groups_and_number_them_by_size(spark, scratch_dir, monkeypatch, first):
+    monkeypatch.setattr(segments, "FIRST_CUSTOMERS", first)
     spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
     rng = random.Random(2)
     centres = {0: (1, 1, 0.0, 0.1, 0.1, 700), 1: (40, 80, 0.2, 0.5, 0.9, 5), 2: (400, 9000, 0.9, 0.1, 0.9, 1)}
