@@ -98,5 +98,7 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame
         known = Profiles(shared.value)
         return pd.DataFrame([known.nearest(t or "") for t in texts], columns=["lang_pred", "score"])
 
+    # Spark would predict anew for a filter on the result, in a second worker beside the first.
+    once = predict.asNondeterministic()
     docs = docs.drop("lang_pred", "score")
-    return docs.withColumn("language_found", predict("text")).select(*[docs[c] for c in docs.columns], "language_found.*")
+    return docs.withColumn("language_found", once("text")).select(*[docs[c] for c in docs.columns], "language_found.*")

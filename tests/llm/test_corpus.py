@@ -102,6 +102,12 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed_sources(documents(spark, [])).count() == 0 and mixed_sources(documents(spark, [(1, "", "a")])).first()["taken"] == 0
 
 
+def test_language_is_predicted_once_for_a_filter_on_it(spark):
+    profiles = language_profiles(spark.createDataFrame([("one two three", "en")], "text string, lang string"))
+    found = with_language(documents(spark), profiles).where("lang_pred <> 'und' and score > 0.1")
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_languages_by_profile(spark):
     known = [("the cat and the dog with the hat", "en"), ("der hund und die katze mit dem hut", "de"), (None, "en"), ("x", None)]
     profiles = language_profiles(spark.createDataFrame(known, "text string, lang string"))
