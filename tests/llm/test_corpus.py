@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -46,6 +47,19 @@ def test_word_encoder_agrees_with_the_library(name):
             [*e.ids, 0] for e in encoder.tokenizer.encode_batch_fast(part[20:], add_special_tokens=False)]
 
 
+def test_new_words_are_encoded_together_and_used_ones_stay():
+    encoder, calls = WordEncoder(queries.tokenizer_file(FILES[0]), limit=1500), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda text: calls.append(text) or model.tokenize(text))
+    # Made-up words, of which half are in both texts.
+    often, once = ([f"{a}{b}{c}{end}" for a in "bdfgklmnpr" for b in "aeiouy" for c in "bdfgklmnprstvwxz"] for end in ("an,", "os."))
+    encoder.encode([" ".join(often), " ".join(often + once)])
+    assert len(calls) < len(often) / 10
+    calls.clear()
+    ids, _ = encoder.encode([" ".join(["x", *often[1:700]])])
+    assert not calls and [*ids.tolist(), 0] == library_ids(FILES[0], " ".join(["x", *often[1:700]]))
+
+
 def test_coder_round_trip_from_any_point():
     ids = np.random.default_rng(2).zipf(1.3, 40_000).clip(max=3000).astype(np.uint32)
     coder = Coder(shares(np.bincount(ids)))
